@@ -13,3 +13,16 @@ stream form.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    # Functions handed to mapInPandas and applyInPandas are pickled with their
+    # code, so executors need no installed copy of this package.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
