@@ -36,7 +36,12 @@ def oracle_bucket():
 
 def mysql_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed MySQL change envelopes, one per message, flattened."""
-    parsed = src.good(src.parse_envelopes(read_table(spark, data_dir, "mysql_changes"), src.MYSQL_ENVELOPE))
+    return flatten_mysql(read_table(spark, data_dir, "mysql_changes"))
+
+
+def flatten_mysql(messages: DataFrame) -> DataFrame:
+    """Parse and flatten MySQL change messages (batch or stream), one per coordinate."""
+    parsed = src.good(src.parse_envelopes(messages, src.MYSQL_ENVELOPE))
     flat = parsed.select(
         *MESSAGE_KEYS,
         F.col("env.source.connector").alias("connector"),
@@ -284,6 +289,10 @@ SELECT s_id, server, op AS last_op, s_name, s_birth, s_sex FROM (
 WHERE rn = 1 AND op <> 'd'"""
 
 
+# The mirror after all changes: current rows without the last operation.
+STUDENT_MIRROR_SQL = f"SELECT s_id, server, s_name, s_birth, s_sex FROM ({STUDENT_CURRENT_STATE_SQL}) c"
+
+
 def oracle_student_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current SCHOOL.STUDENT rows: last change per S_ID by numeric SCN, then deletes removed."""
     flat = oracle_flat(spark, data_dir).filter((F.col("schema") == "SCHOOL") & (F.col("table_name") == "STUDENT"))

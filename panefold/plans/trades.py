@@ -486,18 +486,23 @@ SELECT topic, kafka_partition, kafka_offset, name,
 FROM {MAIN} m WHERE name IS NOT NULL"""
 
 
-def seen_before_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each record's name appeared earlier (replay form of the durable marker job)."""
+def seen_before_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each record's name appeared earlier: exact replay of the durable marker
+    job (:func:`panefold.plans.stream_jobs.seen_before_stream_job`) over a stored log."""
     marked = keyed_state.seen_before(_named(_main(spark, data_dir)), "name")
     return marked.select(*MESSAGE_KEYS, "name", "seen_before")
 
 
-SEEN_BEFORE_RESTART_JOB_SQL = f"""
+SEEN_BEFORE_REPLAY_SQL = f"""
 SELECT topic, kafka_partition, kafka_offset, name,
        row_number() OVER (PARTITION BY name ORDER BY {ARRIVAL}) > 1 AS seen_before
 FROM {MAIN} m WHERE name IS NOT NULL"""
 
 
+# Final per-name counts a counting job leaves in its state.
+STATE_SNAPSHOT_LOOKUP_SQL = f"SELECT name, count(*) AS n FROM {MAIN} m WHERE name IS NOT NULL GROUP BY name"
+
+
 def profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest profile per name from the side topic; later records replace earlier ones."""
     side = _named(side_people(_messages(spark, data_dir), PROFILE_TOPIC))
