@@ -56,7 +56,9 @@ def parse_people(messages: DataFrame, value: str = "value") -> DataFrame:
               .when(F.col(doc).isNull(), "not_json")
               .when(~is_obj, "not_object")
               .when(~ts_ok, "no_ts"))
-    ok = reason.isNull()
+    # The reason is computed once as a column; every field then tests it by reference.
+    d = d.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
     fields = {
         "name": J.string_field(F.col(doc), "name", F.col("_t_name")),
         "age": J.count_field(F.col(doc), "age", "int", F.col("_t_age")),
@@ -67,7 +69,7 @@ def parse_people(messages: DataFrame, value: str = "value") -> DataFrame:
     }
     out = d.select(*messages.columns,
                    F.when(ok, "ok").otherwise("rejected").alias("status"),
-                   reason.alias("reason"),
+                   "reason",
                    *[F.when(ok, e).alias(k) for k, e in fields.items()])
     return out
 
