@@ -321,7 +321,7 @@ def interval_trigger_money_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final money per name and 10 s window with 5 s disorder and no allowed lateness.
 
     Early results every 5 s change only what is emitted before the end, not
-    the final rows; the stream form is :func:`panefold.streaming.windows.interval_money_stream`.
+    the final rows; the stream form is :func:`panefold.streaming.windows.pane_totals_stream`.
     """
     kept = lateness.kept(_main(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS)
     return _named(kept).groupBy("name", "window_start").agg(*panes.money_totals())
