@@ -55,3 +55,66 @@ def async_map(df: DataFrame, call: AsyncCall, schema: StructType | str, *, max_i
             yield pd.DataFrame.from_records(results, columns=list(pdf.columns)) if results else pdf.iloc[0:0]
 
     return df.mapInPandas(run, schema)
+
+
+# ---------------------------------------------------------------- functions with setup, per key and per pane
+
+def map_with_setup(df: DataFrame, setup: Callable[[], object], fn: Callable[[pd.DataFrame, object], pd.DataFrame],
+                   schema: StructType | str) -> DataFrame:
+    """One row in, one row out, with ``setup`` run once per task (for example to
+    load a side file or open a client) and its result handed to every call."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        resource = setup()
+        for pdf in batches:
+            yield fn(pdf, resource)
+
+    return df.mapInPandas(run, schema)
+
+
+def keyed_process(df: DataFrame, keys: list[str], order: list[str],
+                  fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+    """Run ``fn`` over all rows of each key, in ``order``; any number of rows out.
+
+    A key's rows go to one task, so use this only where a key's rows are
+    bounded; running counts, sums and latest values over unbounded keys are
+    the bucketed scans of :mod:`panefold.operators.scan`.
+    """
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return fn(key, pdf.sort_values(order, kind="mergesort").reset_index(drop=True))
+
+    return df.groupBy(*keys).applyInPandas(run, schema)
+
+
+def window_process(df: DataFrame, keys: list[str], size_ms: int, order: list[str],
+                   fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: StructType | str,
+                   ts: str = "ts_ms") -> DataFrame:
+    """Run ``fn`` over each pane (key and tumbling window) with its rows in ``order``.
+
+    The group key handed to ``fn`` ends with the pane's ``window_start``; a
+    pane holds one key's rows of one window, so its size is bounded by time.
+    """
+    from panefold.functions.timefns import floor_to
+    from pyspark.sql import functions as F
+
+    panes = df.withColumn("window_start", floor_to(F.col(ts), size_ms))
+    return keyed_process(panes, [*keys, "window_start"], order, fn, schema)
+
+
+def pane_aggregate(df: DataFrame, keys: list[str], size_ms: int, aggregates: list, ts: str = "ts_ms") -> DataFrame:
+    """Aggregate each pane with column aggregates: built-in ones, or grouped-aggregate
+    ``pandas_udf`` ones (see :func:`grouped_udaf`); Spark runs the two kinds in
+    separate aggregations, so pass one kind per call."""
+    from panefold.functions.timefns import floor_to
+    from pyspark.sql import functions as F
+
+    return df.withColumn("window_start", floor_to(F.col(ts), size_ms)).groupBy(*keys, "window_start").agg(*aggregates)
+
+
+def grouped_udaf(fn: Callable[[pd.Series], object], return_type: str):
+    """Turn ``fn(series) -> scalar`` into a grouped-aggregate Pandas UDF (Arrow batches)."""
+    from pyspark.sql.functions import pandas_udf
+
+    def aggregate(values: pd.Series) -> float:
+        return fn(values)
+
+    return pandas_udf(aggregate, return_type)

@@ -242,3 +242,29 @@ def write_routed(df: DataFrame, brokers: str, checkpoint: str | None = None):
             .option("checkpointLocation", checkpoint).start()
     out.write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
     return None
+
+
+# ---------------------------------------------------------------- results and lines
+
+def write_results(df: DataFrame, out_dir: str, checkpoint: str | None = None, fmt: str = "parquet"):
+    """Write result rows to a folder: at once for a batch frame; as an append
+    stream (exactly once through the file sink's log) for a streaming frame."""
+    if df.isStreaming:
+        return df.writeStream.format(fmt).option("path", out_dir).option("checkpointLocation", checkpoint) \
+            .outputMode("append")
+    df.write.mode("append").format(fmt).save(out_dir)
+    return None
+
+
+def send_lines(df: DataFrame, value: str, connect: Callable[[], "Connection"]) -> None:
+    """Send every line of a batch frame over one connection per partition (a
+    socket or similar peer given by ``connect``)."""
+    def run(rows) -> None:
+        conn = connect()
+        try:
+            for row in rows:
+                conn.send({value: row[value]})
+        finally:
+            conn.close()
+
+    df.select(value).foreachPartition(run)
