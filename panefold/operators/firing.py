@@ -18,6 +18,7 @@ from panefold.functions.timefns import floor_to
 from panefold.operators import scan
 from panefold.operators.lateness import classify, with_max_event_time
 from panefold.operators.records import ARRIVAL_ORDER, arrival_minute
+from panefold.session import reuse
 
 
 def late_firings(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,6 +120,8 @@ def interval_firings(records: DataFrame, keys: Sequence[str], *, size_ms: int, d
     kept_rows = classified.filter(F.col("class") == "on_time")
     for k in keys:
         kept_rows = kept_rows.filter(F.col(k).isNotNull())
+    # Kept rows feed the pane table and the tick deltas: compute them once.
+    kept_rows = reuse(kept_rows)
     panes = kept_rows.groupBy(*pane, "window_end").agg(
         F.min("arrival_ms").alias("first_ms"),
         F.count(F.lit(1)).alias("n_rows"),

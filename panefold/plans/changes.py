@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from panefold.functions.labels import lag_label
 from panefold.functions.timefns import floor_to, from_epoch_days, utc_date
 from panefold.operators import changes as ops
+from panefold.session import reuse
 from panefold.sources import changes as src
 from panefold.sources.tables import MESSAGE_KEYS, distinct_messages, read_table
 
@@ -310,7 +311,7 @@ WHERE rn = 1 AND op <> 'd'"""
 
 def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per version of each campus.student row, with its commit-time validity."""
-    return ops.version_history(_campus_students(spark, data_dir), "s_id", MYSQL_ORDER, mysql_bucket(),
+    return ops.version_history(reuse(_campus_students(spark, data_dir)), "s_id", MYSQL_ORDER, mysql_bucket(),
                                ["s_name", "s_birth", "s_sex"])
 
 
@@ -327,8 +328,8 @@ FROM c WHERE op <> 'd'"""
 
 def student_live_count_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and UTC day: creates, updates, deletes and live student rows at day end."""
-    recs = _campus_students(spark, data_dir).withColumn(
-        "day", F.when(F.col("op") != "r", utc_date(F.col("commit_ms"))))
+    recs = reuse(_campus_students(spark, data_dir).withColumn(
+        "day", F.when(F.col("op") != "r", utc_date(F.col("commit_ms")))))
     return ops.live_counts_by_day(recs, "s_id", "server", MYSQL_ORDER, mysql_bucket())
 
 
@@ -368,7 +369,7 @@ FROM {CAMPUS_STUDENTS_SQL} c"""
 def _oracle_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = oracle_flat(spark, data_dir).filter(
         (F.col("table_name") == "STUDENT") & F.col("op").isin("r", "c", "u") & F.col("after_birth_ms").isNotNull())
-    flat = flat.withColumn("lag_ms", F.col("capture_ms") - F.col("after_birth_ms"))
+    flat = reuse(flat.withColumn("lag_ms", F.col("capture_ms") - F.col("after_birth_ms")))
     order = ["capture_ms", "server", "scn", "s_id"]
     return ops.running_lag(flat, order, F.floor(F.col("capture_ms") / F.lit(60_000)))
 

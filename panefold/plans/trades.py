@@ -18,9 +18,11 @@ from panefold.functions.random_tags import uniform_int
 from panefold.functions.timefns import floor_to, utc_date
 from panefold.operators import enrich, firing, keyed_state, lateness, panes
 from panefold.operators.records import (ARRIVAL_ORDER, MAIN_TOPIC, PERSON_FIELDS, PROFILE_TOPIC,
-                                        main_people, parse_people, side_people, topic_matches)
+                                        main_people, parse_people, side_people, topic_matches,
+                                        valid_people)
 from panefold.plans.sql_fragments import (ARRIVAL, ARRIVAL_DESC, MAIN, MAIN_TOPIC_SQL, MAIN_WITH_PREV_MAX, PEOPLE,
                                           PROFILES)
+from panefold.session import reuse
 from panefold.sources.tables import MESSAGE_KEYS, distinct_messages, read_table
 
 # Window size, disorder and allowed lateness of the windowed jobs, in ms.
@@ -38,6 +40,11 @@ def _main(spark: SparkSession, data_dir: str, extra: list[str] | None = None) ->
     return main_people(_messages(spark, data_dir), MAIN_TOPIC, extra)
 
 
+def _main_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main records parsed and de-duplicated once, for plans that read them in several branches."""
+    return reuse(_main(spark, data_dir))
+
+
 def _named(df: DataFrame) -> DataFrame:
     return df.filter(F.col("name").isNotNull())
 
@@ -240,7 +247,7 @@ HAVING count(*) > 0.01 * (SELECT count(*) FROM r)"""
 
 def lateness_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each record on_time, late or dropped (10 s windows, 5 s disorder, 2 s lateness)."""
-    classified = lateness.classify(_main(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS,
+    classified = lateness.classify(_main_once(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS,
                                    lateness_ms=LATENESS_MS)
     return _named(classified).select(*MESSAGE_KEYS, "name", "window_start", "prev_max_ts", "class")
 
@@ -256,7 +263,7 @@ FROM {MAIN_WITH_PREV_MAX} x WHERE name IS NOT NULL"""
 
 def lateness_report_by_topic_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly on_time, late and dropped counts per topic (hour of arrival)."""
-    classified = lateness.classify(_main(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS,
+    classified = lateness.classify(_main_once(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS,
                                    lateness_ms=LATENESS_MS)
     return _named(classified).withColumn("hour_start", F.date_trunc("hour", "broker_ts")) \
         .groupBy("topic", "hour_start", "class").agg(F.count(F.lit(1)).alias("n_records"))
@@ -270,7 +277,7 @@ GROUP BY 1, 2, 3"""
 
 def row_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record, the watermark after it arrives: largest event time so far - 5 s - 1 ms."""
-    return lateness.with_watermark_ms(_main(spark, data_dir), DISORDER_MS) \
+    return lateness.with_watermark_ms(_main_once(spark, data_dir), DISORDER_MS) \
         .select(*MESSAGE_KEYS, "ts_ms", "watermark_ms")
 
 
@@ -283,7 +290,7 @@ FROM {MAIN} m"""
 
 def self_advancing_watermark_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watermark of a generator that adds 1 ms per 60 s tick, with no disorder."""
-    return firing.self_advancing_ticks(_main(spark, data_dir), disorder_ms=0, period_ms=60_000)
+    return firing.self_advancing_ticks(_main_once(spark, data_dir), disorder_ms=0, period_ms=60_000)
 
 
 SELF_ADVANCING_WATERMARK_TICKS_SQL = f"""
@@ -323,7 +330,7 @@ def interval_trigger_money_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Early results every 5 s change only what is emitted before the end, not
     the final rows; the stream form is :func:`panefold.streaming.windows.pane_totals_stream`.
     """
-    kept = lateness.kept(_main(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS)
+    kept = lateness.kept(_main_once(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS)
     return _named(kept).groupBy("name", "window_start").agg(*panes.money_totals())
 
 
@@ -337,9 +344,9 @@ GROUP BY 1, 2"""
 
 def late_window_firings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per firing of each per-name pane, re-firings by late records included."""
-    classified = lateness.classify(_main(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS,
+    classified = lateness.classify(_main_once(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS,
                                    lateness_ms=LATENESS_MS)
-    return firing.late_firings(_named(classified), ["name"])
+    return firing.late_firings(reuse(_named(classified)), ["name"])
 
 
 LATE_WINDOW_FIRINGS_JOB_SQL = f"""
@@ -366,8 +373,8 @@ FROM l LEFT JOIN o ON l.name = o.name AND l.window_start = o.window_start"""
 
 def count_trigger_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted record fires its per-name 10 s pane (no disorder)."""
-    kept = lateness.kept(_main(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=0)
-    fired = firing.per_record_firings(_named(kept), ["name"])
+    kept = lateness.kept(_main_once(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=0)
+    fired = firing.per_record_firings(reuse(_named(kept)), ["name"])
     return fired.select(*MESSAGE_KEYS, "name", "window_start", "n_rows", F.col("money_sum").cast("bigint"))
 
 
@@ -382,7 +389,7 @@ FROM k WINDOW w AS (PARTITION BY name, window_start ORDER BY {ARRIVAL}
 
 def last_arrival_per_second_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name and 1 s window (no disorder), the accepted record that arrived last."""
-    kept = lateness.kept(_main(spark, data_dir), size_ms=1_000, disorder_ms=0)
+    kept = lateness.kept(_main_once(spark, data_dir), size_ms=1_000, disorder_ms=0)
     return panes.last_arrival(_named(kept), ["name", "window_start"],
                               ["topic", "kafka_partition", "kafka_offset", "age", "money", "ts_ms"])
 
@@ -400,7 +407,7 @@ def topic_pattern_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A minute pane leaves its window stamped ``end - 1``, so it lands in the
     5 s window ``[end - 5000, end)``; each name has one pane per minute.
     """
-    kept = _named(lateness.kept(_main(spark, data_dir), size_ms=60_000, disorder_ms=0))
+    kept = _named(lateness.kept(_main_once(spark, data_dir), size_ms=60_000, disorder_ms=0))
     regrouped = kept.withColumn("window_start", F.col("window_end") - F.lit(5_000))
     return regrouped.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("name").alias("n_names"),
@@ -417,7 +424,7 @@ FROM k GROUP BY 1"""
 
 def pane_replay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under a per-record trigger, every firing re-emits the pane so far."""
-    recs = panes.assign_window(_named(_main(spark, data_dir)), WINDOW_MS)
+    recs = panes.assign_window(_named(_main_once(spark, data_dir)), WINDOW_MS)
     replay = firing.pane_replay(recs, ["name"])
     return replay.select("name", "window_start", F.col("firing_no").cast("bigint"),
                          F.col("row_no").cast("bigint"), *MESSAGE_KEYS)
@@ -446,7 +453,7 @@ FROM {MAIN} m WHERE name IS NOT NULL GROUP BY 1, 2, 3"""
 
 def interval_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulated per-name 10 s panes at every 5 s tick while open, plus the closing firing."""
-    return firing.interval_firings(_main(spark, data_dir), ["name"], size_ms=WINDOW_MS,
+    return firing.interval_firings(_main_once(spark, data_dir), ["name"], size_ms=WINDOW_MS,
                                    disorder_ms=DISORDER_MS, tick_ms=TICK_MS)
 
 
@@ -476,7 +483,7 @@ SELECT name, window_start, 'close', close_ms, n_rows, money_sum FROM pc"""
 
 def name_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record, how many records of its name have arrived so far, itself included."""
-    counted = keyed_state.running_count(_named(_main(spark, data_dir)), "name")
+    counted = keyed_state.running_count(_named(_main_once(spark, data_dir)), "name")
     return counted.select(*MESSAGE_KEYS, "name", "n")
 
 
@@ -489,7 +496,7 @@ FROM {MAIN} m WHERE name IS NOT NULL"""
 def seen_before_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each record's name appeared earlier: exact replay of the durable marker
     job (:func:`panefold.plans.stream_jobs.seen_before_stream_job`) over a stored log."""
-    marked = keyed_state.seen_before(_named(_main(spark, data_dir)), "name")
+    marked = keyed_state.seen_before(_named(_main_once(spark, data_dir)), "name")
     return marked.select(*MESSAGE_KEYS, "name", "seen_before")
 
 
@@ -520,8 +527,10 @@ WHERE rn = 1 GROUP BY name"""
 
 def _with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = _messages(spark, data_dir)
-    main = _named(main_people(msgs, MAIN_TOPIC))
-    side = _named(side_people(msgs, PROFILE_TOPIC))
+    both = msgs.filter(topic_matches(F.col("topic"), MAIN_TOPIC) | (F.col("topic") == PROFILE_TOPIC))
+    recs = reuse(_named(valid_people(both)))
+    main = recs.filter(F.col("topic") != PROFILE_TOPIC)
+    side = recs.filter(F.col("topic") == PROFILE_TOPIC)
     return enrich.as_of_lookup(main, side, "name", ["age", "class_name", "sex"], prefix="profile_")
 
 

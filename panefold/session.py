@@ -7,10 +7,13 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,14 +41,19 @@ def build_session(app_name: str = "panefold", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared durable folder named by ``spark.checkpoint.dir``.
+    """The shared durable folder for checkpoints, job state and staged outputs.
 
-    Raises when the setting is missing: a machine-local temporary folder is
-    not a safe place for state that must survive a lost executor.
+    It is ``spark.checkpoint.dir`` when set; otherwise the SparkContext's
+    checkpoint folder, and failing that a ``_panefold`` folder under the
+    session's warehouse, which holds the session's tables and so is shared
+    storage on a cluster. A machine-local temporary folder is never chosen.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for durable state")
+        path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_panefold"
+        log.warning("%s is not set; keeping durable job state under %s", CHECKPOINT_CONF, path)
     return path.rstrip("/")
 
 
@@ -66,3 +74,17 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
 def run_folder(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job, under the shared durable folder."""
     return f"{shared_dir(spark)}/{job_name}/{uuid.uuid4().hex}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    For results read by several branches of a plan (a bucketed scan reads its
+    input twice; firings read classified records twice): without it, Spark
+    recomputes the parse and de-duplication upstream for every branch. The
+    checkpoint survives lost executors, unlike a cache.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/lineage")
+    return df.checkpoint(eager=True)
