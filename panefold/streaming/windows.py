@@ -142,3 +142,34 @@ def running_count_stream(records: DataFrame, key: str, order: Sequence[str], out
         .foreachBatch(lambda b, i: sinks.write_batch_once(b, i, out_dir)) \
         .option("checkpointLocation", checkpoint)
 
+
+
+def evicting_deltas_stream(records: DataFrame, keys: Sequence[str], size_ms: int, out_dir: str, checkpoint: str,
+                           every: str = "5 seconds") -> DataStreamWriter:
+    """Evicting processing-time trigger: each micro-batch (one per ``every`` of
+    processing time) emits, per pane, only the records that arrived in it.
+
+    No pane state is kept between firings; the deltas of a pane over all
+    batches add up to the whole pane.
+    """
+    keys = list(keys)
+
+    def deltas(batch: DataFrame, batch_id: int) -> None:
+        fired = batch.withColumn("window_start", floor_to(F.col("ts_ms"), size_ms)) \
+            .groupBy(*keys, "window_start").agg(F.count(F.lit(1)).alias("n_rows"),
+                                                F.sum("money").cast("bigint").alias("money_sum"))
+        sinks.write_batch_once(fired, batch_id, out_dir)
+
+    return records.writeStream.trigger(processingTime=every).foreachBatch(deltas) \
+        .option("checkpointLocation", checkpoint)
+
+
+def totals_stream(changes: DataFrame, value: str, out_dir: str, checkpoint: str) -> DataStreamWriter:
+    """Running count, total and mean (integer division, truncated) of ``value``
+    over the whole stream, emitted at every micro-batch. The aggregate is partial
+    in every task, so the single running total costs one row per task."""
+    totals = changes.groupBy().agg(F.count(F.lit(1)).alias("n"), F.sum(value).cast("bigint").alias("total"))
+    out = totals.select("n", "total", F.expr("total div n").alias("mean"))
+    return out.writeStream.outputMode("update") \
+        .foreachBatch(lambda b, i: sinks.write_batch_once(b, i, out_dir)) \
+        .option("checkpointLocation", checkpoint)

@@ -66,3 +66,39 @@ def test_count_by_hour_stream_counts_every_change(spark, small_dir):
     jobs.run_to_end(windows.count_by_hour_stream(unique, "ts_ms", f"{run}/out", f"{run}/ck", delay="7 days"))
     got = sinks.latest_per_key(sinks.read_committed(spark, f"{run}/out"), ["hour_start"])
     assert _same(got, change_count_by_hour(spark, small_dir))
+
+
+def test_evicting_deltas_add_up_to_panes(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    recs = stored_stream(spark, small_dir, "trade_messages", max_files_per_trigger=1)
+    recs = main_people(recs).filter(F.col("name").isNotNull()).select("name", "ts_ms", "money")
+    jobs.run_to_end(windows.evicting_deltas_stream(recs, ["name"], 60_000, f"{run}/out", f"{run}/ck"))
+    deltas = sinks.read_committed(spark, f"{run}/out")
+    summed = deltas.groupBy("name", "window_start").agg(F.sum("n_rows").alias("n_rows"),
+                                                        F.sum("money_sum").cast("bigint").alias("money_sum"))
+    want = panes.pane_totals(_batch_records(spark, small_dir), ["name"], 60_000)
+    assert _same(summed, want)
+
+
+def test_totals_stream_matches_batch(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    recs = main_people(stored_stream(spark, small_dir, "trade_messages"))
+    jobs.run_to_end(windows.totals_stream(recs.select("money"), "money", f"{run}/out", f"{run}/ck"))
+    last = sinks.read_committed(spark, f"{run}/out").orderBy(F.col("batch_id").desc()).first()
+    batch = main_people(read_table(spark, small_dir, "trade_messages"))
+    assert last["n"] == batch.count()
+    assert last["total"] == batch.agg(F.sum("money")).first()[0]
+
+
+def test_enrich_stream_joins_current_side(spark, small_dir):
+    from panefold.plans.trades import profile_latest
+    from panefold.streaming.enrich import enrich_stream
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main = _stream_records(spark, small_dir).select(*MESSAGE_KEYS, "name")
+    writer = enrich_stream(main, lambda: profile_latest(spark, small_dir), "name", ["class_name"],
+                           f"{run}/out", f"{run}/ck")
+    jobs.run_to_end(writer)
+    got = sinks.read_committed(spark, f"{run}/out").select(*MESSAGE_KEYS, "name", "side_class_name")
+    want = _batch_records(spark, small_dir).select(*MESSAGE_KEYS, "name").join(
+        profile_latest(spark, small_dir).select("name", F.col("class_name").alias("side_class_name")), "name", "left")
+    assert _same(got, want)
