@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from panefold.operators import scan
-from panefold.operators.records import ARRIVAL_ORDER, arrival_minute
+from panefold.operators.records import ARRIVAL_ORDER, arrival_bucket
 
 # Side tables at or under this many rows are shipped to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -46,7 +46,7 @@ def as_of_lookup(main: DataFrame, side: DataFrame, key: str, fields: Sequence[st
     tagged_main = main.select(key, *ARRIVAL_ORDER, "arrival_ms", F.struct(*main_cols).alias("_main"),
                               F.lit(None).cast(side_type).alias("_side"))
     both = tagged_main.unionByName(tagged_side)
-    scanned = scan.running(both, keys=[key], order=ARRIVAL_ORDER, bucket=arrival_minute(),
+    scanned = scan.running(both, keys=[key], order=ARRIVAL_ORDER, bucket=arrival_bucket(),
                            specs=[("_seen", "last", "_side")])
     # The main row's own columns travel through the scan, so no join back is needed.
     return scanned.filter(F.col("_main").isNotNull()).select(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from panefold.functions.timefns import floor_to
 from panefold.operators import scan
 from panefold.operators.lateness import classify, with_max_event_time
-from panefold.operators.records import ARRIVAL_ORDER, arrival_minute
+from panefold.operators.records import ARRIVAL_ORDER, arrival_bucket
 from panefold.session import reuse
 
 
@@ -36,7 +36,7 @@ def late_firings(classified: DataFrame, keys: Sequence[str]) -> DataFrame:
     on_time = classified.filter(F.col("class") == "on_time").groupBy(*pane).agg(
         F.count(F.lit(1)).alias("_n_on"), F.sum("money").cast("bigint").alias("_sum_on"))
     late = classified.filter(F.col("class") == "late")
-    late = scan.running(late, keys=pane, order=ARRIVAL_ORDER, bucket=arrival_minute(),
+    late = scan.running(late, keys=pane, order=ARRIVAL_ORDER, bucket=arrival_bucket(),
                         specs=[("_n_late", "count", None), ("_sum_late", "sum", "money")])
     late = late.join(on_time, on=pane, how="left")
     n_on = F.coalesce(F.col("_n_on"), F.lit(0))
@@ -59,7 +59,7 @@ def per_record_firings(kept_records: DataFrame, keys: Sequence[str]) -> DataFram
     Adds ``n_rows`` and ``money_sum`` of the pane up to and including the record.
     """
     pane = [*keys, "window_start"]
-    return scan.running(kept_records, keys=pane, order=ARRIVAL_ORDER, bucket=arrival_minute(),
+    return scan.running(kept_records, keys=pane, order=ARRIVAL_ORDER, bucket=arrival_bucket(),
                         specs=[("n_rows", "count", None), ("money_sum", "sum", "money")])
 
 
@@ -71,7 +71,7 @@ def pane_replay(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     exploded in place, with no self-join of the pane.
     """
     pane = [*keys, "window_start"]
-    numbered = scan.running(records, keys=pane, order=ARRIVAL_ORDER, bucket=arrival_minute(),
+    numbered = scan.running(records, keys=pane, order=ARRIVAL_ORDER, bucket=arrival_bucket(),
                             specs=[("row_no", "count", None)])
     sizes = records.groupBy(*pane).agg(F.count(F.lit(1)).alias("_pane_n"))
     joined = numbered.join(sizes, on=pane, how="inner")
@@ -187,12 +187,12 @@ def idle_spans(messages: DataFrame, keys: Sequence[str], *, timeout_ms: int, ts:
 
     Each gap longer than the timeout between consecutive messages of a
     partition gives ``idle_from = earlier + timeout`` and ``idle_to = later``.
-    The next arrival comes from a bucketed scan (hourly buckets), so a busy
-    partition is not sorted in one task.
+    The next arrival comes from a bucketed scan (one-minute buckets), so a
+    busy partition is not sorted in one task.
     """
     keys = list(keys)
     d = messages.select(*keys, F.col(ts).alias("_t"), F.unix_micros(F.col(ts)).alias("_us"))
-    nxt = scan.following(d, keys=keys, order=["_us"], bucket=F.floor(F.col("_us") / F.lit(3_600_000_000)),
+    nxt = scan.following(d, keys=keys, order=["_us"], bucket=F.floor(F.col("_us") / F.lit(60_000_000)),
                          column="_t", output="_next")
     gap_ok = F.unix_micros(F.col("_next")) - F.col("_us") > F.lit(timeout_ms * 1000)
     return nxt.filter(gap_ok).select(

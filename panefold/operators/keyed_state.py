@@ -13,21 +13,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from panefold.operators import scan
-from panefold.operators.records import ARRIVAL_ORDER, arrival_minute
+from panefold.operators.records import ARRIVAL_ORDER, arrival_bucket
 from panefold.sources.tables import distinct_messages
 
 
 def running_count(records: DataFrame, key: str, output: str = "n",
                   order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """How many records of the key have arrived so far, this one included."""
-    return scan.running(records, keys=[key], order=order, bucket=arrival_minute(),
+    return scan.running(records, keys=[key], order=order, bucket=arrival_bucket(),
                         specs=[(output, "count", None)])
 
 
 def seen_before(records: DataFrame, key: str, output: str = "seen_before",
                 order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """True when an earlier record has the same key."""
-    counted = scan.running(records, keys=[key], order=order, bucket=arrival_minute(),
+    counted = scan.running(records, keys=[key], order=order, bucket=arrival_bucket(),
                            specs=[("_earlier", "count", None)], inclusive=False)
     return counted.withColumn(output, F.col("_earlier") > 0).drop("_earlier")
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from panefold.functions.timefns import floor_to
 from panefold.operators import scan
-from panefold.operators.records import ARRIVAL_ORDER, arrival_minute
+from panefold.operators.records import ARRIVAL_ORDER, arrival_bucket
 
 
 def with_max_event_time(df: DataFrame, *, ts: str = "ts_ms", output: str = "prev_max_ts",
@@ -31,7 +31,7 @@ def with_max_event_time(df: DataFrame, *, ts: str = "ts_ms", output: str = "prev
                         bucket: Column | None = None) -> DataFrame:
     """Add the largest event time over all earlier records (``inclusive`` adds the
     record itself), in arrival order, across all keys."""
-    return scan.running(df, keys=[], order=order, bucket=arrival_minute() if bucket is None else bucket,
+    return scan.running(df, keys=[], order=order, bucket=arrival_bucket() if bucket is None else bucket,
                         specs=[(output, "max", ts)], inclusive=inclusive)
 
 

@@ -96,6 +96,23 @@ def side_people(messages: DataFrame, topic: str = PROFILE_TOPIC) -> DataFrame:
     return valid_people(messages.filter(F.col("topic") == topic))
 
 
-def arrival_minute(arrival_ms: str = "arrival_ms") -> Column:
-    """Scan bucket for arrival order: the arrival minute."""
-    return F.floor(F.col(arrival_ms) / F.lit(60_000))
+# Session setting for the width, in ms, of the arrival-time buckets that
+# bucketed scans split their order into.
+BUCKET_CONF = "spark.panefold.scan.bucketMs"
+DEFAULT_BUCKET_MS = 1_000
+
+
+def arrival_bucket(arrival_ms: str = "arrival_ms", width_ms: int | None = None) -> Column:
+    """Scan bucket for arrival order: arrival time in slices of ``width_ms``.
+
+    One-second slices keep a window partition at one second of one key's
+    arrivals (for a global scan, one second of the whole stream), while the
+    table of slices stays small (about 600,000 rows per week). Set
+    ``spark.panefold.scan.bucketMs`` to change it for a session.
+    """
+    if width_ms is None:
+        from pyspark.sql import SparkSession
+
+        active = SparkSession.getActiveSession()
+        width_ms = int(active.conf.get(BUCKET_CONF, str(DEFAULT_BUCKET_MS))) if active else DEFAULT_BUCKET_MS
+    return F.floor(F.col(arrival_ms) / F.lit(width_ms))

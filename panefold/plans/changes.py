@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from panefold.functions.labels import lag_label
 from panefold.functions.timefns import floor_to, from_epoch_days, utc_date
 from panefold.operators import changes as ops
+from panefold.operators.records import arrival_bucket
 from panefold.session import reuse
 from panefold.sources import changes as src
 from panefold.sources.tables import MESSAGE_KEYS, distinct_messages, read_table
@@ -371,7 +372,7 @@ def _oracle_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("table_name") == "STUDENT") & F.col("op").isin("r", "c", "u") & F.col("after_birth_ms").isNotNull())
     flat = reuse(flat.withColumn("lag_ms", F.col("capture_ms") - F.col("after_birth_ms")))
     order = ["capture_ms", "server", "scn", "s_id"]
-    return ops.running_lag(flat, order, F.floor(F.col("capture_ms") / F.lit(60_000)))
+    return ops.running_lag(flat, order, arrival_bucket("capture_ms"))
 
 
 def oracle_change_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
