@@ -152,6 +152,22 @@ CAMPUS_STUDENTS_SQL = f"""(SELECT * FROM {MYSQL_FLAT_SQL} f
  WHERE db = 'campus' AND table_name = 'student' AND op IN ('r', 'c', 'u', 'd'))"""
 
 
+# ---------------------------------------------------------------- quarantine
+
+def change_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change log and topic, the envelopes that do not fit the connector's
+    schema: how many, and the smallest such value as a sample for inspection."""
+    logs = [("mysql", "mysql_changes", src.MYSQL_ENVELOPE), ("oracle", "oracle_changes", src.ORACLE_ENVELOPE)]
+    parts = []
+    for name, table, schema in logs:
+        msgs = distinct_messages(read_table(spark, data_dir, table).select(*MESSAGE_KEYS, "value"))
+        bad = src.quarantine(src.parse_envelopes(msgs, schema))
+        parts.append(bad.select(F.lit(name).alias("log"), "topic", "value"))
+    both = parts[0].unionByName(parts[1])
+    return both.groupBy("log", "topic").agg(F.count(F.lit(1)).alias("n_envelopes"),
+                                            F.min("value").alias("sample_value"))
+
+
 # ---------------------------------------------------------------- unwrap and select
 
 def change_envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,17 @@ def test_step_lists(spark):
     got = {r["spec_name"]: (r["valid"], r["error"], r["steps"]) for r in pipeline.validate_specs(specs).collect()}
     assert got == {"a": (True, None, ["1", "2"]), "b": (False, "unknown_step", ["9"]), "c": (True, None, []),
                    "d": (False, "no_operators", None), "e": (False, "bad_json", None)}
+
+
+def test_envelope_quarantine(spark):
+    from panefold.sources import changes as src
+    # Made-up change envelopes: one well formed, one with a text key, one cut off.
+    rows = [("s.campus.student", 0, 1, '{"op":"c","after":{"s_id":1},"source":{"name":"s"},"ts_ms":5}'),
+            ("s.campus.student", 0, 2, '{"op":"c","after":{"s_id":"x"},"ts_ms":6}'),
+            ("s.campus.student", 0, 3, '{"op":"c","after":'),
+            ("__debezium-heartbeat.s", 0, 4, '{"ts_ms":7}'),
+            ("s.campus.student", 0, 5, None)]
+    df = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string")
+    parsed = src.parse_envelopes(df, src.MYSQL_ENVELOPE)
+    assert [r["kafka_offset"] for r in src.good(parsed).collect()] == [1]
+    assert sorted(r["kafka_offset"] for r in src.quarantine(parsed).collect()) == [2, 3]
