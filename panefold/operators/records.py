@@ -78,12 +78,16 @@ def valid_people(messages: DataFrame, extra: list[str] | None = None) -> DataFra
     """Accepted person records, one per message coordinate, with arrival columns.
 
     Parsing runs before de-duplication so that the shuffle carries only the
-    typed fields, not raw values.
+    typed fields, not raw values. The accept filter runs after it: a filter
+    on an aggregate's output stays above the aggregate, so Catalyst cannot
+    push the parse-dependent condition down into the scan, where it would
+    parse every value once more in the scan task.
     """
     keep = [*MESSAGE_KEYS, "broker_ts", *(extra or [])]
     parsed = parse_people(messages.select(*dict.fromkeys([*keep, "value"])))
-    valid = parsed.filter(F.col("status") == "ok").select(*keep, *PERSON_FIELDS)
-    return distinct_messages(valid).withColumn("arrival_ms", epoch_ms(F.col("broker_ts")))
+    unique = distinct_messages(parsed.select(*keep, "status", *PERSON_FIELDS))
+    return unique.filter(F.col("status") == "ok").drop("status") \
+        .withColumn("arrival_ms", epoch_ms(F.col("broker_ts")))
 
 
 def main_people(messages: DataFrame, base: str = MAIN_TOPIC, extra: list[str] | None = None) -> DataFrame:

@@ -41,10 +41,17 @@ def mysql_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_mysql(read_table(spark, data_dir, "mysql_changes"))
 
 
+def _parsed_only(flat: DataFrame) -> DataFrame:
+    # De-duplicate first, then drop envelopes that did not parse: a filter on an
+    # aggregate's output is not pushed into the scan, so envelopes parse once.
+    return distinct_messages(flat).filter(F.col("_bad").isNull()).drop("_bad")
+
+
 def flatten_mysql(messages: DataFrame) -> DataFrame:
     """Parse and flatten MySQL change messages (batch or stream), one per coordinate."""
-    parsed = src.good(src.parse_envelopes(messages, src.MYSQL_ENVELOPE))
+    parsed = src.parse_envelopes(messages, src.MYSQL_ENVELOPE)
     flat = parsed.select(
+        F.col(f"env.{src.CORRUPT}").alias("_bad"),
         *MESSAGE_KEYS,
         F.col("env.source.connector").alias("connector"),
         F.col("env.source.name").alias("server"),
@@ -63,13 +70,14 @@ def flatten_mysql(messages: DataFrame) -> DataFrame:
         F.col("env.ts_ms").alias("capture_ms"),
         F.col("env.transaction.id").alias("transaction_id"),
         ops.snapshot_last(F.col("env.op")).alias("snap"))
-    return distinct_messages(flat)
+    return _parsed_only(flat)
 
 
 def oracle_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed Oracle change envelopes, one per message, flattened."""
-    parsed = src.good(src.parse_envelopes(read_table(spark, data_dir, "oracle_changes"), src.ORACLE_ENVELOPE))
+    parsed = src.parse_envelopes(read_table(spark, data_dir, "oracle_changes"), src.ORACLE_ENVELOPE)
     flat = parsed.select(
+        F.col(f"env.{src.CORRUPT}").alias("_bad"),
         *MESSAGE_KEYS,
         F.col("env.source.connector").alias("connector"),
         F.col("env.source.name").alias("server"),
@@ -87,7 +95,7 @@ def oracle_flat(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("env.source.ts_ms").alias("commit_ms"),
         F.col("env.ts_ms").alias("capture_ms"),
         ops.snapshot_last(F.col("env.op")).alias("snap"))
-    return distinct_messages(flat)
+    return _parsed_only(flat)
 
 
 def _campus_students(spark: SparkSession, data_dir: str) -> DataFrame:
