@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from panefold.functions.timefns import floor_to
 from panefold.operators import scan
-from panefold.operators.lateness import classify, with_max_event_time
+from panefold.operators.lateness import classify
 from panefold.operators.records import ARRIVAL_ORDER, arrival_bucket
 from panefold.session import reuse
 
@@ -89,15 +89,18 @@ def evicting_deltas(records: DataFrame, keys: Sequence[str], tick_ms: int) -> Da
         F.count(F.lit(1)).alias("n_rows"), F.sum("money").cast("bigint").alias("money_sum"))
 
 
-def close_times(records: DataFrame, pane_ends: DataFrame, disorder_ms: int, *, ts: str = "ts_ms") -> DataFrame:
+def close_times(classified: DataFrame, pane_ends: DataFrame, disorder_ms: int, *, ts: str = "ts_ms") -> DataFrame:
     """For each window end ``e``, the first arrival at which the largest event time
     reached ``e + D`` (null when it never did).
 
-    The running maximum and the arrival time rise together, so this is a
-    suffix minimum over the union of thresholds and maxima (:func:`scan.first_reaching`).
+    ``classified`` holds every record with its earlier maximum
+    (``prev_max_ts``, from :func:`lateness.classify`); the maximum after a
+    record is the greater of that and its own time. The running maximum and
+    the arrival time rise together, so the close is a suffix minimum over the
+    union of thresholds and maxima (:func:`scan.first_reaching`).
     """
-    maxima = with_max_event_time(records, ts=ts, output="_k", inclusive=True) \
-        .groupBy("_k").agg(F.min("arrival_ms").alias("_a"))
+    after = F.greatest(F.col("prev_max_ts"), F.col(ts))
+    maxima = classified.select(after.alias("_k"), "arrival_ms").groupBy("_k").agg(F.min("arrival_ms").alias("_a"))
     probes = pane_ends.select((F.col("window_end") + F.lit(disorder_ms)).alias("_threshold")).distinct()
     found = scan.first_reaching(probes, "_threshold", maxima, "_k", "_a", "close_ms", bucket_width=600_000)
     return found.select((F.col("_threshold") - F.lit(disorder_ms)).alias("window_end"), "close_ms")
@@ -116,18 +119,17 @@ def interval_firings(records: DataFrame, keys: Sequence[str], *, size_ms: int, d
     """
     keys = list(keys)
     pane = [*keys, "window_start"]
-    classified = classify(records, size_ms=size_ms, disorder_ms=disorder_ms, lateness_ms=0, ts=ts)
+    # Classified records feed the panes, the close times and the last arrival: compute them once.
+    classified = reuse(classify(records, size_ms=size_ms, disorder_ms=disorder_ms, lateness_ms=0, ts=ts))
     kept_rows = classified.filter(F.col("class") == "on_time")
     for k in keys:
         kept_rows = kept_rows.filter(F.col(k).isNotNull())
-    # Kept rows feed the pane table and the tick deltas: compute them once.
-    kept_rows = reuse(kept_rows)
     panes = kept_rows.groupBy(*pane, "window_end").agg(
         F.min("arrival_ms").alias("first_ms"),
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("money").cast("bigint").alias("money_sum"))
-    closes = close_times(records, panes.select("window_end"), disorder_ms, ts=ts)
-    last_arrival = records.agg(F.max("arrival_ms").alias("_last_ms"))
+    closes = close_times(classified, panes.select("window_end"), disorder_ms, ts=ts)
+    last_arrival = classified.agg(F.max("arrival_ms").alias("_last_ms"))
     panes = panes.join(closes, on="window_end", how="left").crossJoin(F.broadcast(last_arrival))
 
     close_rows = panes.select(*pane, F.lit("close").alias("kind"), F.col("close_ms").alias("fire_ms"),
