@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the jobs return.
+"""Shared pieces of the expected-result SQL that states what the jobs return.
 
 The SQL runs on DuckDB over the same stored tables, registered as views
 under their table names. It is written for clarity, not for scale: global

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: data folders, DuckDB reference runs and
+"""Helpers shared by the tests: data folders, DuckDB runs of expected-result SQL and
 order-insensitive comparison of result rows."""
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def sf_dir(scale: str) -> str:
 
 
 def duck_rows(data_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL on DuckDB over the tables of ``data_dir``, registered as views."""
+    """Run expected-result SQL on DuckDB over the tables of ``data_dir``, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
