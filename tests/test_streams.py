@@ -91,3 +91,52 @@ def test_retry_buffer_delivers_each_once(spark, small_dir):
     assert got.count() == recs.count()
     assert got.filter(F.col("attempts") == 2).count() == recs.filter(F.col("kafka_offset") % 10 == 0).count()
     assert delivery.pending_count(spark) == 0
+
+
+def _feed_in_parts(spark, table_df, order_cols, parts: int, base: str) -> list[str]:
+    """Write ``table_df`` as ``parts`` folders cut along ``order_cols`` (a small test input)."""
+    ranked = table_df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order_cols)))
+    folders = []
+    for i in range(1, parts + 1):
+        f = os.path.join(base, f"part{i}")
+        ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f)
+        folders.append(f)
+    return folders
+
+
+def test_mirror_merge_across_restarts_equals_compaction(spark, small_dir):
+    from panefold.plans.changes import flatten_mysql, student_current_state
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_table(spark, small_dir, "mysql_changes", spread=False)
+    parts = _feed_in_parts(spark, raw, ["kafka_ts", "topic", "kafka_partition", "kafka_offset"], 3, base)
+    feed, out, ck = f"{base}/feed", f"{base}/out", f"{base}/ck"
+    for part in parts:
+        _feed(spark, feed, part)
+        changes = flatten_mysql(folder_stream(spark, feed, raw.schema))
+        students = changes.filter((F.col("db") == "campus") & (F.col("table_name") == "student")
+                                  & F.col("op").isin("r", "c", "u", "d"))
+        jobs.run_to_end(jobs.mirror_merge(students, "s_id", ["snap", "file", "pos", "row"],
+                                          ["server", "s_name", "s_birth", "s_sex"], out, ck))
+    mirror = jobs.read_mirror(spark, out).select("s_id", "server", "s_name", "s_birth", "s_sex")
+    want = student_current_state(spark, small_dir).select("s_id", "server", "s_name", "s_birth", "s_sex")
+    from tests.support import diff
+    assert diff(mirror.toPandas(), want.toPandas()) is None
+
+
+def test_partition_progress_resumes(spark, small_dir):
+    from tests.support import diff
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_table(spark, small_dir, "trade_messages", spread=False)
+    parts = _feed_in_parts(spark, raw, ARRIVAL_ORDER, 2, base)
+    feed, out, ck = f"{base}/feed", f"{base}/out", f"{base}/ck"
+    for part in parts:
+        _feed(spark, feed, part)
+        jobs.run_to_end(jobs.partition_progress(folder_stream(spark, feed, raw.schema), "TRADE-STAT", out, ck))
+    from pyspark.sql.types import _parse_datatype_string
+    schema = _parse_datatype_string("kafka_partition int, n_messages bigint, first_offset bigint, "
+                                    "last_offset bigint, last_broker_ts timestamp")
+    got = jobs.latest_rows(spark, out, ["kafka_partition"], schema)
+    want = raw.filter(F.col("topic") == "TRADE-STAT").dropDuplicates(MESSAGE_KEYS).groupBy("kafka_partition").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"), F.max("broker_ts").alias("last_broker_ts"))
+    assert diff(got.toPandas(), want.select(*got.columns).toPandas()) is None
