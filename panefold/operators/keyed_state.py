@@ -3,7 +3,8 @@
 These are the replay forms of keyed stream state: a per-key counter, a
 "seen before" marker and a set of distinct values. Each is exact over a
 stored log in arrival order; the stream forms with durable state are in
-:mod:`panefold.streaming.keyed`.
+:func:`panefold.streaming.jobs.seen_before`, :func:`panefold.streaming.windows.running_count_stream` and
+:func:`panefold.streaming.jobs.distinct_values`.
 """
 
 from __future__ import annotations

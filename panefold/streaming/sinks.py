@@ -106,7 +106,9 @@ class RetryingDelivery:
     column counting this attempt) inside Arrow-batched tasks and returns one
     boolean per row. Delivered rows go to the delivery log, failed rows become
     the pending table of batch ``N``. Both are written with the batch's commit,
-    so a replayed batch neither resends nor loses a row.
+    so a committed batch is never sent again and no row is lost. A batch that
+    fails before its commit is sent again when it is replayed (at least once),
+    so receivers should ignore repeats by the message coordinates.
     """
 
     def __init__(self, sender: Sender, out_dir: str, schema: StructType):
@@ -190,6 +192,10 @@ def push_per_key(df: DataFrame, key: str, order: Sequence[str], connect: Callabl
     first. More than ``max_failures`` drops in a row fail the task (and the
     job) instead of losing rows. Returns one receipt per delivered row with
     ``delivery_no``, its position among the key's deliveries.
+
+    Delivery is at least once: a task lost midway is run again and resends
+    its rows from the start, so receivers should ignore repeats by the
+    message coordinates.
     """
     routed = df.repartition(n_tasks, F.col(key)).sortWithinPartitions(key, *order)
     out_schema = StructType(df.schema.fields + [StructField("delivery_no", LongType(), False)])
