@@ -122,3 +122,18 @@ SELECT kafka_partition, count(*) AS n_messages, min(kafka_offset) AS first_offse
        max(broker_ts) AS last_broker_ts
 FROM (SELECT DISTINCT kafka_partition, kafka_offset, broker_ts FROM trade_messages WHERE topic = 'TRADE-STAT') m
 GROUP BY kafka_partition"""
+
+
+def late_window_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-name 10 s panes with 5 s disorder and 2 s allowed lateness, fired by the
+    exact stream job (per-record watermark, re-firing per late record)."""
+    from panefold.streaming.lateness import LateFiringStream
+
+    run = run_folder(spark, "late_firings")
+    recs = main_people(stored_stream(spark, data_dir, "trade_messages"), MAIN_TOPIC) \
+        .select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name", "ts_ms", "money")
+    job = LateFiringStream(["name"], 10_000, 5_000, 2_000, f"{run}/out")
+    query = jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", f"{run}/checkpoint"))
+    last = query.lastProgress["batchId"] if query.lastProgress else -1
+    job.finish(spark, last + 1)
+    return job.firings(spark)

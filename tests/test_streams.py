@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window, functions as F
 
 from panefold.operators import keyed_state
@@ -140,3 +142,27 @@ def test_partition_progress_resumes(spark, small_dir):
         F.count(F.lit(1)).alias("n_messages"), F.min("kafka_offset").alias("first_offset"),
         F.max("kafka_offset").alias("last_offset"), F.max("broker_ts").alias("last_broker_ts"))
     assert diff(got.toPandas(), want.select(*got.columns).toPandas()) is None
+
+
+@pytest.mark.parametrize("scale,n_parts", [("sf0.001", 3), ("sf0.01", 4)])
+def test_exact_lateness_stream_matches_replay(spark, scale, n_parts):
+    from panefold.plans.trades import late_window_firings_job
+    from panefold.streaming.lateness import LateFiringStream
+    from tests.support import diff
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_table(spark, small_dir, "trade_messages", spread=False)
+    parts = _feed_in_parts(spark, raw, ARRIVAL_ORDER, n_parts, base)
+    feed, ck = f"{base}/feed", f"{base}/ck"
+    firing_job = LateFiringStream(["name"], 10_000, 5_000, 2_000, f"{base}/out")
+    last = -1
+    for part in parts:
+        _feed(spark, feed, part)
+        recs = main_people(folder_stream(spark, feed, raw.schema)) \
+            .select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name", "ts_ms", "money")
+        q = jobs.run_to_end(recs.writeStream.foreachBatch(firing_job).option("checkpointLocation", ck))
+        last = max(last, q.lastProgress["batchId"] if q.lastProgress else last)
+    firing_job.finish(spark, last + 1)
+    got = firing_job.firings(spark)
+    want = late_window_firings_job(spark, small_dir)
+    assert diff(got.toPandas(), want.select(*got.columns).toPandas()) is None
