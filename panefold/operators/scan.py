@@ -3,7 +3,7 @@
 A plain ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key in
 one task, and ``Window.orderBy(seq)`` puts the whole input in one task. Both
 fail when one key holds a large share of the rows. The scans here split each
-key's order into buckets (for example the arrival minute):
+key's order into buckets (for example the arrival second):
 
 1. aggregate every ``(key, bucket)`` to one row (partial, map-side);
 2. scan the small bucket table per key to get what all earlier buckets carry;
@@ -11,7 +11,7 @@ key's order into buckets (for example the arrival minute):
 
 Step 3 partitions on ``(key, bucket)``, so a hot key is spread over as many
 tasks as it has buckets. The bucket expression must not decrease along the
-order. Key columns must not be null.
+order. Null keys form their own group, as in ``groupBy``; no row is dropped.
 """
 
 from __future__ import annotations
@@ -31,6 +31,15 @@ def _order_key(order: Sequence[str | Column]) -> Column:
     return F.struct(*_cols(order))
 
 
+def _attach(d: DataFrame, carry: DataFrame, part: list[str]) -> DataFrame:
+    """Join the per-bucket carry onto the rows, matching null keys too."""
+    renamed = carry.select(*[F.col(c).alias(f"_c_{c}") for c in part],
+                           *[c for c in carry.columns if c not in part])
+    cond = [d[c].eqNullSafe(renamed[f"_c_{c}"]) for c in part]
+    joined = d.join(renamed, on=cond, how="inner")
+    return joined.drop(*[f"_c_{c}" for c in part])
+
+
 def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,
             specs: Sequence[tuple[str, str, str | None]], inclusive: bool = True) -> DataFrame:
     """Add running aggregates per key, in ``order``.
@@ -82,7 +91,7 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
         carries.append(c.alias(f"_carry_{out}"))
     carry = bucket_totals.select(*part, *carries)
 
-    joined = d.join(carry, on=part, how="inner")
+    joined = _attach(d, carry, part)
     frame_end = Window.currentRow if inclusive else -1
     inside = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
     outs = []
@@ -115,7 +124,7 @@ def following(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Colum
     per_key = (Window.partitionBy(*keys) if keys else Window).orderBy(_BUCKET)
     carry = firsts.select(*part, F.lead("_first").over(per_key).alias("_next_bucket_first"))
     w = Window.partitionBy(*part).orderBy(*_cols(order))
-    joined = d.join(carry, on=part, how="inner")
+    joined = _attach(d, carry, part)
     nxt = F.when(F.lead(F.lit(1)).over(w).isNull(), F.col("_next_bucket_first")) \
         .otherwise(F.lead(F.col(column)).over(w))
     return joined.select(*df.columns, nxt.alias(output))

@@ -138,3 +138,14 @@ def test_envelope_quarantine(spark):
     parsed = src.parse_envelopes(df, src.MYSQL_ENVELOPE)
     assert [r["kafka_offset"] for r in src.good(parsed).collect()] == [1]
     assert sorted(r["kafka_offset"] for r in src.quarantine(parsed).collect()) == [2, 3]
+
+
+def test_scans_keep_null_keys(spark):
+    from panefold.operators import scan
+    rows = [(None, 1, 5), (None, 2, 7), ("a", 3, 1), ("a", 4, None)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = scan.running(df, keys=["k"], order=["t"], bucket=F.col("t"),
+                       specs=[("n", "count", None), ("s", "sum", "v")]).orderBy("t").collect()
+    assert [(r["n"], r["s"]) for r in got] == [(1, 5), (2, 12), (1, 1), (2, 1)]
+    nxt = scan.following(df, keys=["k"], order=["t"], bucket=F.col("t"), column="v", output="nv").orderBy("t").collect()
+    assert [r["nv"] for r in nxt] == [7, None, None, None]
