@@ -137,3 +137,17 @@ def late_window_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     last = query.lastProgress["batchId"] if query.lastProgress else -1
     job.finish(spark, last + 1)
     return job.firings(spark)
+
+
+def self_advancing_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watermark ticks of a generator adding 1 ms per 60 s tick (no disorder), computed
+    by the stream job that carries the maximum and pending ticks between micro-batches."""
+    from panefold.streaming.lateness import AdvancingWatermarkStream
+
+    run = run_folder(spark, "advancing_watermark")
+    recs = main_people(stored_stream(spark, data_dir, "trade_messages"), MAIN_TOPIC).select("arrival_ms", "ts_ms")
+    job = AdvancingWatermarkStream(0, 60_000, f"{run}/out")
+    query = jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", f"{run}/checkpoint"))
+    last = query.lastProgress["batchId"] if query.lastProgress else -1
+    job.finish(spark, last + 1)
+    return job.ticks(spark)

@@ -166,3 +166,24 @@ def test_exact_lateness_stream_matches_replay(spark, scale, n_parts):
     got = firing_job.firings(spark)
     want = late_window_firings_job(spark, small_dir)
     assert diff(got.toPandas(), want.select(*got.columns).toPandas()) is None
+
+
+def test_advancing_watermark_stream_matches_replay(spark, small_dir):
+    from panefold.plans.trades import self_advancing_watermark_ticks
+    from panefold.streaming.lateness import AdvancingWatermarkStream
+    from tests.support import diff
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_table(spark, small_dir, "trade_messages", spread=False)
+    parts = _feed_in_parts(spark, raw, ARRIVAL_ORDER, 3, base)
+    feed, ck = f"{base}/feed", f"{base}/ck"
+    job = AdvancingWatermarkStream(0, 60_000, f"{base}/out")
+    last = -1
+    for part in parts:
+        _feed(spark, feed, part)
+        recs = main_people(folder_stream(spark, feed, raw.schema)).select("arrival_ms", "ts_ms")
+        q = jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", ck))
+        last = max(last, q.lastProgress["batchId"] if q.lastProgress else last)
+    job.finish(spark, last + 1)
+    got = job.ticks(spark)
+    want = self_advancing_watermark_ticks(spark, small_dir)
+    assert diff(got.toPandas(), want.toPandas()) is None
