@@ -32,5 +32,12 @@ def floor_to(ms: Column, size_ms: int) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.to_date(F.timestamp_millis(ms))
+    """UTC calendar date of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone
+    (``date_trunc`` truncates in the session zone, which differs for zones with
+    a fractional-hour offset)."""
+    return F.timestamp_millis(floor_to(F.unix_millis(ts), 3_600_000))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panefold.functions.random_tags import uniform_int
-from panefold.functions.timefns import floor_to, utc_date
+from panefold.functions.timefns import floor_to, utc_date, utc_hour_start
 from panefold.operators import enrich, firing, keyed_state, lateness, panes
 from panefold.operators.records import (ARRIVAL_ORDER, MAIN_TOPIC, PERSON_FIELDS, PROFILE_TOPIC,
                                         main_people, parse_people, side_people, topic_matches,
@@ -265,7 +265,7 @@ def lateness_report_by_topic_hour(spark: SparkSession, data_dir: str) -> DataFra
     """Hourly on_time, late and dropped counts per topic (hour of arrival)."""
     classified = lateness.classify(_main_once(spark, data_dir), size_ms=WINDOW_MS, disorder_ms=DISORDER_MS,
                                    lateness_ms=LATENESS_MS)
-    return _named(classified).withColumn("hour_start", F.date_trunc("hour", "broker_ts")) \
+    return _named(classified).withColumn("hour_start", utc_hour_start(F.col("broker_ts"))) \
         .groupBy("topic", "hour_start", "class").agg(F.count(F.lit(1)).alias("n_records"))
 
 
