@@ -64,6 +64,12 @@ def cascade_stream(records: DataFrame, key: str, first_ms: int, second_ms: int,
 
     A pane leaves stamped ``end - 1`` (``window_time``), so it lands in the
     last second-stage window of its span.
+
+    Spark's watermark is the largest event time of the whole query minus the
+    delay, so a silent input partition never holds it back and needs no
+    idleness timeout (:func:`panefold.operators.firing.idle_spans` reports such
+    silences). With several input streams, set
+    ``spark.sql.streaming.multipleWatermarkPolicy`` to ``max`` for the same effect.
     """
     timed = with_event_time(records).withWatermark("event_ts", _ms(delay_ms))
     first = timed.groupBy(key, F.window("event_ts", _ms(first_ms)).alias("w")).agg(
