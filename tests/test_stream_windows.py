@@ -102,3 +102,19 @@ def test_enrich_stream_joins_current_side(spark, small_dir):
     want = _batch_records(spark, small_dir).select(*MESSAGE_KEYS, "name").join(
         profile_latest(spark, small_dir).select("name", F.col("class_name").alias("side_class_name")), "name", "left")
     assert _same(got, want)
+
+
+def test_cascade_stream_regroups_every_pane(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    recs = _stream_records(spark, small_dir).select("name", "ts_ms", "money")
+    jobs.run_to_end(windows.cascade_stream(recs, "name", 60_000, 5_000, 0, f"{run}/out", f"{run}/ck"))
+    got = sinks.read_committed(spark, f"{run}/out").select("window_start", "n_rows", "n_names", "money_sum")
+    # One micro-batch: the watermark drops nothing, so every closed minute pane lands in its last 5 s
+    # window. In append mode the pane holding the largest event time is still open and not emitted yet.
+    batch = _batch_records(spark, small_dir)
+    top = batch.agg(F.max("ts_ms")).first()[0]
+    minute = panes.assign_window(batch, 60_000).filter(F.col("window_start") + F.lit(60_000) <= F.lit(top))
+    want = minute.withColumn("window_start", F.col("window_start") + F.lit(55_000)).groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("name").alias("n_names"),
+        F.sum("money").cast("bigint").alias("money_sum"))
+    assert _same(got, want)
