@@ -30,23 +30,27 @@ def latest_per_key(side: DataFrame, key: str, fields: Sequence[str],
 
 
 def as_of_lookup(main: DataFrame, side: DataFrame, key: str, fields: Sequence[str],
-                 prefix: str = "side_") -> DataFrame:
+                 prefix: str = "side_", order: Sequence[str] = ARRIVAL_ORDER, bucket=None) -> DataFrame:
     """Attach to each main row the fields of the side row of the same key that
-    arrived last before it (all null when there is none).
+    comes last before it in ``order`` (all null when there is none).
 
-    Both inputs carry the arrival columns (``broker_ts`` and coordinates) and
-    ``arrival_ms``; the key must be non-null.
+    The default order is arrival. Both inputs carry the arrival columns
+    (``broker_ts`` and coordinates), ``arrival_ms`` and every column named in
+    ``order``; ``order`` may also name ``_is_main`` (false for side rows) to
+    put side rows first among ties. ``bucket`` must not decrease along
+    ``order`` (default: the arrival bucket).
     """
     packed = F.struct(*[F.col(f) for f in fields])
     main_cols = [c for c in main.columns]
     side_type = side.select(packed.alias("_side")).schema["_side"].dataType
     main_type = main.select(F.struct(*main_cols).alias("_main")).schema["_main"].dataType
-    tagged_side = side.select(key, *ARRIVAL_ORDER, "arrival_ms", F.lit(None).cast(main_type).alias("_main"),
-                              packed.alias("_side"))
-    tagged_main = main.select(key, *ARRIVAL_ORDER, "arrival_ms", F.struct(*main_cols).alias("_main"),
+    carried = list(dict.fromkeys([*ARRIVAL_ORDER, "arrival_ms", *[c for c in order if c != "_is_main"]]))
+    tagged_side = side.select(key, *carried, F.lit(False).alias("_is_main"),
+                              F.lit(None).cast(main_type).alias("_main"), packed.alias("_side"))
+    tagged_main = main.select(key, *carried, F.lit(True).alias("_is_main"), F.struct(*main_cols).alias("_main"),
                               F.lit(None).cast(side_type).alias("_side"))
     both = tagged_main.unionByName(tagged_side)
-    scanned = scan.running(both, keys=[key], order=ARRIVAL_ORDER, bucket=arrival_bucket(),
+    scanned = scan.running(both, keys=[key], order=list(order), bucket=arrival_bucket() if bucket is None else bucket,
                            specs=[("_seen", "last", "_side")])
     # The main row's own columns travel through the scan, so no join back is needed.
     return scanned.filter(F.col("_main").isNotNull()).select(

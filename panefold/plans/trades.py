@@ -559,6 +559,48 @@ SELECT topic, kafka_partition, kafka_offset, name, profile_age, profile_class_na
 FROM ({_AS_OF_PROFILE}) x"""
 
 
+def late_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main records whose profile class at arrival differs from the class in force at their event time.
+
+    The profile in force at event time is the side record of the same name
+    with the latest event time at or before the record's, ties broken by
+    arrival. The rows show how far arrival-time enrichment strays for records
+    that arrive late or out of order.
+    """
+    msgs = _messages(spark, data_dir)
+    both = msgs.filter(topic_matches(F.col("topic"), MAIN_TOPIC) | (F.col("topic") == PROFILE_TOPIC))
+    recs = reuse(_named(valid_people(both)))
+    main = recs.filter(F.col("topic") != PROFILE_TOPIC)
+    side = recs.filter(F.col("topic") == PROFILE_TOPIC)
+    at_arrival = enrich.as_of_lookup(main, side, "name", ["class_name"], prefix="arrival_")
+    by_event = ["ts_ms", "_is_main", *ARRIVAL_ORDER]
+    at_event = enrich.as_of_lookup(main.select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name", "ts_ms"), side,
+                                   "name", ["class_name"], prefix="event_", order=by_event,
+                                   bucket=F.floor(F.col("ts_ms") / F.lit(1_000)))
+    joined = at_arrival.join(at_event.select(*MESSAGE_KEYS, "event_class_name"), on=MESSAGE_KEYS, how="inner")
+    return joined.filter(~F.col("arrival_class_name").eqNullSafe(F.col("event_class_name"))).select(
+        *MESSAGE_KEYS, "name", "ts_ms", "arrival_class_name", "event_class_name")
+
+
+LATE_PROFILE_CHANGES_SQL = f"""
+WITH u AS (
+  SELECT topic, kafka_partition, kafka_offset, broker_ts, name, ts_ms, true AS is_main, NULL::VARCHAR AS cls,
+         false AS has_p
+  FROM {MAIN} m WHERE name IS NOT NULL
+  UNION ALL
+  SELECT topic, kafka_partition, kafka_offset, broker_ts, name, ts_ms, false, class_name, true
+  FROM {PROFILES} s WHERE name IS NOT NULL),
+l AS (SELECT *,
+        last_value(CASE WHEN has_p THEN {{'c': cls}} END IGNORE NULLS) OVER (PARTITION BY name ORDER BY {ARRIVAL}
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_arrival,
+        last_value(CASE WHEN has_p THEN {{'c': cls}} END IGNORE NULLS) OVER (PARTITION BY name
+          ORDER BY ts_ms, is_main, {ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_event
+      FROM u)
+SELECT topic, kafka_partition, kafka_offset, name, ts_ms, at_arrival.c AS arrival_class_name,
+       at_event.c AS event_class_name
+FROM l WHERE is_main AND at_arrival.c IS DISTINCT FROM at_event.c"""
+
+
 def class_hourly_money_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money per event-time hour by the class code of each record's profile at arrival."""
     enriched = _with_profile(spark, data_dir)
