@@ -559,14 +559,8 @@ SELECT topic, kafka_partition, kafka_offset, name, profile_age, profile_class_na
 FROM ({_AS_OF_PROFILE}) x"""
 
 
-def late_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Main records whose profile class at arrival differs from the class in force at their event time.
-
-    The profile in force at event time is the side record of the same name
-    with the latest event time at or before the record's, ties broken by
-    arrival. The rows show how far arrival-time enrichment strays for records
-    that arrive late or out of order.
-    """
+def _profiles_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named main records with the profile class at arrival and the class in force at their event time."""
     msgs = _messages(spark, data_dir)
     both = msgs.filter(topic_matches(F.col("topic"), MAIN_TOPIC) | (F.col("topic") == PROFILE_TOPIC))
     recs = reuse(_named(valid_people(both)))
@@ -577,11 +571,32 @@ def late_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     at_event = enrich.as_of_lookup(main.select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name", "ts_ms"), side,
                                    "name", ["class_name"], prefix="event_", order=by_event,
                                    bucket=F.floor(F.col("ts_ms") / F.lit(1_000)))
-    joined = at_arrival.join(at_event.select(*MESSAGE_KEYS, "event_class_name"), on=MESSAGE_KEYS, how="inner")
+    return at_arrival.join(at_event.select(*MESSAGE_KEYS, "event_class_name"), on=MESSAGE_KEYS, how="inner")
+
+
+def late_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main records whose profile class at arrival differs from the class in force at their event time.
+
+    The profile in force at event time is the side record of the same name
+    with the latest event time at or before the record's, ties broken by
+    arrival. The rows show how far arrival-time enrichment strays for records
+    that arrive late or out of order.
+    """
+    joined = _profiles_both_ways(spark, data_dir)
     return joined.filter(~F.col("arrival_class_name").eqNullSafe(F.col("event_class_name"))).select(
         *MESSAGE_KEYS, "name", "ts_ms", "arrival_class_name", "event_class_name")
 
 
+def profile_drift_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time hour: named main records, how many got a different profile class at
+    arrival than at event time, and that share."""
+    joined = _profiles_both_ways(spark, data_dir)
+    differs = ~F.col("arrival_class_name").eqNullSafe(F.col("event_class_name"))
+    out = joined.withColumn("hour_start", floor_to(F.col("ts_ms"), 3_600_000)).groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.when(differs, 1).otherwise(0)).cast("bigint").alias("n_changed"))
+    return out.withColumn("share_changed", (F.col("n_changed") / F.col("n_rows")).cast("double"))
+
+
 LATE_PROFILE_CHANGES_SQL = f"""
 WITH u AS (
   SELECT topic, kafka_partition, kafka_offset, broker_ts, name, ts_ms, true AS is_main, NULL::VARCHAR AS cls,
@@ -600,6 +615,14 @@ SELECT topic, kafka_partition, kafka_offset, name, ts_ms, at_arrival.c AS arriva
        at_event.c AS event_class_name
 FROM l WHERE is_main AND at_arrival.c IS DISTINCT FROM at_event.c"""
 
+PROFILE_DRIFT_HOURLY_SQL = LATE_PROFILE_CHANGES_SQL.replace(
+    "SELECT topic, kafka_partition, kafka_offset, name, ts_ms, at_arrival.c AS arrival_class_name,\n"
+    "       at_event.c AS event_class_name\nFROM l WHERE is_main AND at_arrival.c IS DISTINCT FROM at_event.c",
+    "SELECT floor(ts_ms / 3600000)::BIGINT * 3600000 AS hour_start, count(*) AS n_rows,\n"
+    "       count(*) FILTER (WHERE at_arrival.c IS DISTINCT FROM at_event.c) AS n_changed,\n"
+    "       (count(*) FILTER (WHERE at_arrival.c IS DISTINCT FROM at_event.c))::DOUBLE / count(*) AS share_changed\n"
+    "FROM l WHERE is_main GROUP BY 1")
+
 
 def class_hourly_money_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money per event-time hour by the class code of each record's profile at arrival."""
