@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from panefold.operators.enrich import bounded_broadcast
 from panefold.sources.tables import MESSAGE_KEYS
 from panefold.streaming import sinks
 
@@ -117,36 +118,58 @@ def seen_before(records: DataFrame, key: str, order: Sequence[str], out_dir: str
 
 
 def mirror_merge(changes: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], out_dir: str,
-                 checkpoint: str) -> DataStreamWriter:
+                 checkpoint: str, n_buckets: int = 64) -> DataStreamWriter:
     """Keep a mirror of current rows by merging each micro-batch of changes.
 
     The mirror keeps, per key, the image and log position of the last change
     applied (deletes as tombstones, so an older change can never bring a row
-    back). A batch takes its last change per key by log position, merges it
-    with the previous mirror version (the later position wins) and writes a new
-    committed version; a replayed batch is skipped.
+    back). It is split into ``n_buckets`` hash buckets of the key. A batch
+    takes the latest version of the buckets its changes touch, merges (the
+    later log position wins), writes new versions of those buckets only and
+    records them in a version index; untouched buckets keep their versions.
+    So a batch costs what its buckets hold, not the whole mirror. The index
+    commit is the batch commit: a replayed batch is skipped.
     """
     order = list(order)
     cols = [key, "op", *order, *fields]
+    data_dir, index_dir = f"{out_dir}/buckets", f"{out_dir}/index"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if sinks.is_committed(spark, out_dir, batch_id):
+        if sinks.is_committed(spark, index_dir, batch_id):
             return
-        batch_rows = batch.select(*cols)
-        prev = sinks.read_latest_version(spark, out_dir, batch_rows.schema, before=batch_id)
-        both = batch_rows if prev is None else prev.select(*cols).unionByName(batch_rows)
+        rows = batch.select(*cols).withColumn("_bucket", F.pmod(F.hash(F.col(key)), F.lit(n_buckets)))
+        touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
+        prev = _bucket_versions(spark, data_dir, index_dir, before=batch_id)
+        if prev is not None:
+            rows = prev.filter(F.col("_bucket").isin(touched)).select(*rows.columns).unionByName(rows)
         pick = F.max_by(F.struct(*[F.col(c) for c in cols if c != key]), F.struct(*[F.col(c) for c in order]))
-        merged = both.groupBy(key).agg(pick.alias("_m")).select(key, "_m.*")
-        sinks.write_batch_once(merged, batch_id, out_dir)
+        merged = rows.groupBy(key, "_bucket").agg(pick.alias("_m")).select(key, "_bucket", "_m.*")
+        # One file per touched bucket.
+        merged = merged.repartition(F.col("_bucket"))
+        sinks.write_batch_once(merged, batch_id, data_dir, partition_by=["_bucket"])
+        index = spark.createDataFrame([(int(b),) for b in touched], "_bucket int")
+        sinks.write_batch_once(index, batch_id, index_dir)
 
     return changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
 
 
-def read_mirror(spark, out_dir: str, schema: StructType | None = None) -> DataFrame | None:
-    """Live rows of the latest mirror version (tombstones removed)."""
-    latest = sinks.read_latest_version(spark, out_dir, schema)
-    return None if latest is None else latest.filter(F.col("op") != "d")
+def _bucket_versions(spark, data_dir: str, index_dir: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the latest committed version of every bucket (below ``before`` when given)."""
+    if not sinks.has_commits(spark, index_dir):
+        return None
+    index = sinks.read_committed(spark, index_dir)
+    if before is not None:
+        index = index.filter(F.col("batch_id") < before)
+    latest = index.groupBy("_bucket").agg(F.max("batch_id").alias("batch_id"))
+    data = sinks.read_committed(spark, data_dir)
+    return data.join(bounded_broadcast(latest), on=["_bucket", "batch_id"], how="inner").drop("batch_id")
+
+
+def read_mirror(spark, out_dir: str) -> DataFrame | None:
+    """Live rows of the mirror: latest version of every bucket, tombstones removed."""
+    latest = _bucket_versions(spark, f"{out_dir}/buckets", f"{out_dir}/index")
+    return None if latest is None else latest.filter(F.col("op") != "d").drop("_bucket")
 
 
 def shard_history(records: DataFrame, n_shards: int, out_dir: str, checkpoint: str) -> DataStreamWriter:

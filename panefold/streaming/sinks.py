@@ -37,18 +37,26 @@ def _commits(spark: SparkSession, out_dir: str) -> DataFrame | None:
         return None
 
 
+def has_commits(spark: SparkSession, out_dir: str) -> bool:
+    """True once any batch has been committed under ``out_dir``."""
+    return _commits(spark, out_dir) is not None
+
+
 def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
     commits = _commits(spark, out_dir)
     return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def write_batch_once(batch: DataFrame, batch_id: int, out_dir: str) -> bool:
+def write_batch_once(batch: DataFrame, batch_id: int, out_dir: str, partition_by: Sequence[str] = ()) -> bool:
     """Write a micro-batch exactly once; returns False when it was already committed."""
     spark = batch.sparkSession
     if is_committed(spark, out_dir, batch_id):
         return False
     attempt = uuid.uuid4().hex
-    batch.write.mode("append").parquet(f"{out_dir}/data/batch_id={batch_id}/attempt={attempt}")
+    writer = batch.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{out_dir}/data/batch_id={batch_id}/attempt={attempt}")
     spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA).write.mode("append").parquet(f"{out_dir}/commits")
     return True
 
