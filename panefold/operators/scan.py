@@ -31,13 +31,21 @@ def _order_key(order: Sequence[str | Column]) -> Column:
     return F.struct(*_cols(order))
 
 
+_PANE = "_scan_part"
+
+
 def _attach(d: DataFrame, carry: DataFrame, part: list[str]) -> DataFrame:
-    """Join the per-bucket carry onto the rows, matching null keys too."""
-    renamed = carry.select(*[F.col(c).alias(f"_c_{c}") for c in part],
-                           *[c for c in carry.columns if c not in part])
-    cond = [d[c].eqNullSafe(renamed[f"_c_{c}"]) for c in part]
-    joined = d.join(renamed, on=cond, how="inner")
-    return joined.drop(*[f"_c_{c}" for c in part])
+    """Join the per-bucket carry onto the rows on one struct of ``(keys, bucket)``.
+
+    A struct is never null and compares null fields as equal, so rows with
+    null keys find their carry; and the join leaves the rows hash-partitioned
+    on that struct, which is what the window inside each bucket needs, so no
+    second shuffle follows.
+    """
+    keyed = d.withColumn(_PANE, F.struct(*[F.col(c) for c in part]))
+    carry_keyed = carry.select(F.struct(*[F.col(c) for c in part]).alias(_PANE),
+                               *[c for c in carry.columns if c not in part])
+    return keyed.join(carry_keyed, on=_PANE, how="inner")
 
 
 def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,
@@ -93,7 +101,7 @@ def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column]
 
     joined = _attach(d, carry, part)
     frame_end = Window.currentRow if inclusive else -1
-    inside = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
+    inside = Window.partitionBy(_PANE).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
     outs = []
     for out, op, col in specs:
         cr = F.col(f"_carry_{out}")
@@ -123,7 +131,7 @@ def following(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Colum
     firsts = d.groupBy(*part).agg(F.min_by(F.col(column), _order_key(order)).alias("_first"))
     per_key = (Window.partitionBy(*keys) if keys else Window).orderBy(_BUCKET)
     carry = firsts.select(*part, F.lead("_first").over(per_key).alias("_next_bucket_first"))
-    w = Window.partitionBy(*part).orderBy(*_cols(order))
+    w = Window.partitionBy(_PANE).orderBy(*_cols(order))
     joined = _attach(d, carry, part)
     nxt = F.when(F.lead(F.lit(1)).over(w).isNull(), F.col("_next_bucket_first")) \
         .otherwise(F.lead(F.col(column)).over(w))
