@@ -149,3 +149,20 @@ def test_scans_keep_null_keys(spark):
     assert [(r["n"], r["s"]) for r in got] == [(1, 5), (2, 12), (1, 1), (2, 1)]
     nxt = scan.following(df, keys=["k"], order=["t"], bucket=F.col("t"), column="v", output="nv").orderBy("t").collect()
     assert [r["nv"] for r in nxt] == [7, None, None, None]
+
+
+def test_first_reaching_matches_brute_force(spark):
+    import random
+    from panefold.operators import scan
+    rng = random.Random(7)
+    # Made-up running maxima (non-decreasing) with their arrival times, plus probe thresholds.
+    k, events = 0, []
+    for a in range(300):
+        k += rng.choice([0, 0, 1, 3, 10])
+        events.append((k, a))
+    probes = sorted({rng.randint(-5, k + 5) for _ in range(80)})
+    ev = spark.createDataFrame(events, "k long, a long")
+    pr = spark.createDataFrame([(p,) for p in probes], "p long")
+    got = {r["p"]: r["first"] for r in scan.first_reaching(pr, "p", ev, "k", "a", "first", bucket_width=7).collect()}
+    want = {p: min((a for kk, a in events if kk >= p), default=None) for p in probes}
+    assert got == want
