@@ -166,3 +166,24 @@ def test_first_reaching_matches_brute_force(spark):
     got = {r["p"]: r["first"] for r in scan.first_reaching(pr, "p", ev, "k", "a", "first", bucket_width=7).collect()}
     want = {p: min((a for kk, a in events if kk >= p), default=None) for p in probes}
     assert got == want
+
+
+def test_running_scan_matches_brute_force(spark):
+    import random
+    from panefold.operators import scan
+    rng = random.Random(11)
+    # Made-up rows: three keys (one null), a total order t, values with some nulls.
+    rows = [(rng.choice(["a", "b", None]), t, rng.choice([None, rng.randint(-5, 9)])) for t in range(400)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    specs = [("n", "count", None), ("nv", "count", "v"), ("s", "sum", "v"), ("mx", "max", "v"), ("mn", "min", "v"),
+             ("lv", "last", "v")]
+    for inclusive in (True, False):
+        out = scan.running(df, keys=["k"], order=["t"], bucket=F.floor(F.col("t") / 13), specs=specs,
+                           inclusive=inclusive).collect()
+        got = {r["t"]: tuple(r[s[0]] for s in specs) for r in out}
+        for k_, t, _ in rows:
+            seen = [v for kk, tt, v in rows if kk == k_ and (tt <= t if inclusive else tt < t)]
+            vals = [v for v in seen if v is not None]
+            want = (len(seen), len(vals), sum(vals) if vals else None, max(vals) if vals else None,
+                    min(vals) if vals else None, vals[-1] if vals else None)
+            assert got[t] == want, (inclusive, t)
