@@ -187,3 +187,17 @@ def test_running_scan_matches_brute_force(spark):
             want = (len(seen), len(vals), sum(vals) if vals else None, max(vals) if vals else None,
                     min(vals) if vals else None, vals[-1] if vals else None)
             assert got[t] == want, (inclusive, t)
+
+
+def test_following_matches_brute_force(spark):
+    import random
+    from panefold.operators import scan
+    rng = random.Random(5)
+    # Made-up rows: keys with a null one, values that are sometimes null themselves.
+    rows = [(rng.choice(["a", "b", None]), t, rng.choice([None, rng.randint(0, 50)])) for t in range(300)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    out = scan.following(df, keys=["k"], order=["t"], bucket=F.floor(F.col("t") / 11), column="v", output="nv")
+    got = {r["t"]: r["nv"] for r in out.collect()}
+    for k_, t, _ in rows:
+        later = [(tt, v) for kk, tt, v in rows if kk == k_ and tt > t]
+        assert got[t] == (min(later)[1] if later else None), t
