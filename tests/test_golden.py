@@ -201,3 +201,25 @@ def test_following_matches_brute_force(spark):
     for k_, t, _ in rows:
         later = [(tt, v) for kk, tt, v in rows if kk == k_ and tt > t]
         assert got[t] == (min(later)[1] if later else None), t
+
+
+def test_as_of_lookup_matches_brute_force(spark):
+    import random
+    rng = random.Random(3)
+    # Made-up interleaved stream: main and side rows of three keys, in arrival order.
+    rows = []
+    for i in range(300):
+        rows.append((rng.choice(["main", "side"]), rng.choice(["a", "b", "c"]), i, rng.randint(0, 99)))
+    schema = "topic string, name string, kafka_offset long, age int"
+    df = spark.createDataFrame(rows, schema).withColumn("kafka_partition", F.lit(0)) \
+        .withColumn("broker_ts", F.timestamp_millis(F.col("kafka_offset") * 1000)) \
+        .withColumn("arrival_ms", F.col("kafka_offset") * 1000)
+    main = df.filter(F.col("topic") == "main")
+    side = df.filter(F.col("topic") == "side")
+    got = {r["kafka_offset"]: r["p_age"] for r in enrich.as_of_lookup(main, side, "name", ["age"], prefix="p_").collect()}
+    want = {}
+    for topic, name, off, _ in rows:
+        if topic == "main":
+            earlier = [a for t, n, o, a in rows if t == "side" and n == name and o < off]
+            want[off] = earlier[-1] if earlier else None
+    assert got == want
