@@ -223,3 +223,48 @@ def test_as_of_lookup_matches_brute_force(spark):
             earlier = [a for t, n, o, a in rows if t == "side" and n == name and o < off]
             want[off] = earlier[-1] if earlier else None
     assert got == want
+
+
+def test_late_firings_match_record_by_record_simulation(spark):
+    import random
+    rng = random.Random(17)
+    size, disorder, lateness_ms = 10_000, 5_000, 2_000
+    # Made-up records in arrival order: event times drift forward with disorder, some far behind.
+    recs, t = [], 0
+    for i in range(400):
+        t += rng.randint(0, 900)
+        ts = t - rng.choice([0, 0, 0, rng.randint(0, 8_000), rng.randint(0, 20_000)])
+        recs.append({"name": rng.choice(["a", "b"]), "money": rng.choice([None, rng.randint(1, 9)]), "ts": ts})
+    # Simulate: classify on arrival, add to the pane, re-fire on late records, then advance the maximum
+    # and fire every pane whose end plus disorder it reached; unfired panes fire at the end.
+    m, panes, fired, firings = None, {}, {}, []
+
+    def fire(p):
+        rows = panes[p]
+        vals = [r for r in rows if r is not None]
+        fired[p] = fired.get(p, 0) + 1
+        firings.append((p[0], p[1], fired[p], len(rows), sum(vals) if vals else None))
+
+    for r in recs:
+        start = r["ts"] // size * size
+        end = start + size
+        p = (r["name"], start)
+        if m is not None and m >= end + disorder + lateness_ms:
+            pass
+        elif m is not None and m >= end + disorder:
+            panes.setdefault(p, []).append(r["money"])
+            fire(p)
+        else:
+            panes.setdefault(p, []).append(r["money"])
+        m = r["ts"] if m is None else max(m, r["ts"])
+        for q in list(panes):
+            if q not in fired and q[1] + size + disorder <= m:
+                fire(q)
+    for q in list(panes):
+        if q not in fired:
+            fire(q)
+    got = main_people(messages(spark, recs))
+    c = lateness.classify(got, size_ms=size, disorder_ms=disorder, lateness_ms=lateness_ms)
+    out = {(r["name"], r["window_start"], r["firing_no"], r["n_rows"], r["money_sum"])
+           for r in firing.late_firings(c, ["name"]).collect()}
+    assert out == set(firings)
