@@ -268,3 +268,52 @@ def test_late_firings_match_record_by_record_simulation(spark):
     out = {(r["name"], r["window_start"], r["firing_no"], r["n_rows"], r["money_sum"])
            for r in firing.late_firings(c, ["name"]).collect()}
     assert out == set(firings)
+
+
+def test_interval_firings_match_brute_force(spark):
+    import random
+    rng = random.Random(23)
+    size, disorder, tick = 10_000, 5_000, 5_000
+    # Made-up records: arrivals (whole seconds) with gaps, event times trailing arrival by up to 12 s.
+    arrivals, a = [], 0
+    for i in range(150):
+        a += rng.choice([0, 1, 1, 2, 7])
+        arrivals.append(a)
+    recs = [{"name": rng.choice(["a", "b"]), "money": rng.choice([None, rng.randint(1, 9)]),
+             "ts": s * 1000 - rng.choice([0, 500, 3_000, 12_000])} for s in arrivals]
+    arr_ms = [s * 1000 + int(T0.timestamp() * 1000) for s in arrivals]
+    # Event times are relative to the arrival clock used by the messages helper.
+    base = int(T0.timestamp() * 1000)
+    for r in recs:
+        r["ts"] += base
+    prev_max, k_after, run = [], [], None
+    for r in recs:
+        prev_max.append(run)
+        run = r["ts"] if run is None else max(run, r["ts"])
+        k_after.append(run)
+    kept = [i for i, r in enumerate(recs)
+            if prev_max[i] is None or prev_max[i] < r["ts"] // size * size + size + disorder]
+    want = set()
+    panes = {}
+    for i in kept:
+        panes.setdefault((recs[i]["name"], recs[i]["ts"] // size * size), []).append(i)
+    last_a = max(arr_ms)
+    for (name, start), idx in panes.items():
+        end = start + size
+        closes = [arr_ms[j] for j in range(len(recs)) if k_after[j] >= end + disorder]
+        close = min(closes) if closes else None
+        first = min(arr_ms[i] for i in idx)
+        stop = close if close is not None else last_a
+        money = [recs[i]["money"] for i in idx if recs[i]["money"] is not None]
+        want.add((name, start, "close", close, len(idx), sum(money) if money else None))
+        t = (first // tick + 1) * tick
+        while t < stop:
+            before = [i for i in idx if arr_ms[i] < t]
+            m = [recs[i]["money"] for i in before if recs[i]["money"] is not None]
+            want.add((name, start, "tick", t, len(before), sum(m) if m else None))
+            t += tick
+    got_df = firing.interval_firings(main_people(messages(spark, recs, arrival_s=arrivals)), ["name"],
+                                     size_ms=size, disorder_ms=disorder, tick_ms=tick)
+    got = {(r["name"], r["window_start"], r["kind"], r["fire_ms"], r["n_rows"], r["money_sum"])
+           for r in got_df.collect()}
+    assert got == want
