@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panefold.llm.common import WORD_PATTERN, fresh_name
+from panefold.llm.common import WORD_PATTERN, fresh_name, stored
 from panefold.session import reuse
 
 #: Slices of the key range; only the slice in which a source's budget ends is sorted.
 SLICES = 4096
+#: Parts that the documents of one source are dealt to.
+SPREAD = 32
 
 
 def word_count(text: Column) -> Column:
@@ -90,11 +92,16 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, most: flo
     # With nothing of the last slice in the sample, the sample ends just before that slice's first document.
     bounds = (targets.join(limit.select(F.col("source").alias("s"), "fits", "first"), F.col("source").eqNullSafe(F.col("s")), "left")
               .select(F.col("source").alias("_s"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
-                      F.col("passes").alias("_passes"), F.col("fits").alias("_fits"), F.col("first").alias("_first")))
+                      F.col("passes").alias("_passes"), F.col("fits").alias("_fits"), F.col("first").alias("_first"),
+                      F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_salt")))
+    # Written out, the table has a known size: Spark sends it to the documents if it is small, and else meets them
+    # source by source in SPREAD parts.
+    bounds = stored(bounds, "mix_bounds")
     renamed = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)],
-                          word_count(F.col(text_col)).alias("_size"), key.alias("_key"), F.col(source_col).alias("_source"))
+                          word_count(F.col(text_col)).alias("_size"), key.alias("_key"), F.col(source_col).alias("_from"),
+                          F.pmod(F.xxhash64(id_col, text_col), F.lit(SPREAD)).cast("int").alias("_part"))
     extra = F.coalesce(F.col("_key") <= F.col("_fits"), F.col("_key") < F.col("_first"), F.lit(False)).cast("long")
-    return (renamed.join(bounds, F.col("_source").eqNullSafe(F.col("_s")))
+    return (renamed.join(bounds, F.col("_from").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_salt")))
             .withColumn("_repeats", F.col("_passes") + extra)
             .select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)], F.col("_size").alias(names["size"]),
                     F.col("_source_size").alias(names["source_size"]), F.col("_target").alias(names["target"]),

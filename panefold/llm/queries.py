@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panefold.llm import decontaminate, language, lattice, line_chunks, mixing, quality, simhash, vectors
+from panefold.llm import decontaminate, language, lattice, line_chunks, mixing, quality, simhash, suffix_index, vectors
 from panefold.llm.chat import format_conversations, load_ranks, read_codec
 from panefold.llm.common import in_part, read
 
@@ -48,6 +48,12 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that start earlier in the corpus."""
+    found = suffix_index.remove_repeated_strings(read(spark, data_dir, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels of four fifths of them."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", in_part("doc_id", 5, 0))

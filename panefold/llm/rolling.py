@@ -55,6 +55,22 @@ def _long_hash(word: np.ndarray) -> int:
     return total % (1 << 64)
 
 
+class ByteHashes:
+    """Hash of any substring of a text of up to a million bytes."""
+
+    def __init__(self, text: bytes):
+        self.size = len(text)
+        self.sums = np.zeros(self.size + 1, np.uint64)
+        np.cumsum(_SALTS[np.frombuffer(text, np.uint8)] * _POWERS[:self.size], dtype=np.uint64, out=self.sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * _INVERSES[starts]
+
+    def of_length(self, n: int) -> np.ndarray:
+        """Hashes of all substrings of ``n`` bytes, by start."""
+        return (self.sums[n:] - self.sums[:-n]) * _INVERSES[:self.size - n + 1]
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive word hashes; empty if there are fewer words."""
     n = len(words) - size + 1
