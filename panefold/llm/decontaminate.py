@@ -16,13 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panefold.llm.common import stored
+from panefold.llm.hash_filter import hash_filter, may_contain
 from panefold.llm.rolling import shingle_hashes, word_hashes, words_of
 from panefold.session import reuse
 
-#: Bits of the filter that documents are scanned with, whatever the benchmark's size: 16 MB.
-FILTER_BITS = 1 << 27
-_BUCKET = 1 << 15
-
 _WINDOWS = "item string, words string, n int, hash long, offset int"
 _SCANNED = "row long, id {id}, text_hash long, n_words long, hits array<struct<at:int, hash:long, first:int, context:string>>"
 
@@ -47,23 +44,13 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, window: int, shin
     return items.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).mapInArrow(split, _WINDOWS)
 
 
-def _filter_bits(hashes: DataFrame) -> bytes:
-    """A bit for each hash, in a bitmap of fixed size that is combined on the executors."""
-    bit = F.pmod("hash", F.lit(FILTER_BITS))
-    bits = np.zeros((FILTER_BITS // _BUCKET, _BUCKET // 8), np.uint8)
-    for bucket, part in hashes.groupBy(F.floor(bit / _BUCKET)).agg(F.bitmap_construct_agg(bit % _BUCKET)).collect():
-        bits[bucket] = np.frombuffer(part, np.uint8)
-    return bits.tobytes()
-
-
 def _scan(docs: DataFrame, id_col: str, text_col: str, windows: DataFrame, window: int, shingle: int) -> DataFrame:
     """Each document's number of words, and its shingles that pass the filter with the words around them."""
     sizes = [r[0] for r in windows.select(F.least("n", F.lit(shingle))).distinct().collect()]
-    sent = docs.sparkSession.sparkContext.broadcast(_filter_bits(windows))
+    sent = docs.sparkSession.sparkContext.broadcast(hash_filter(windows, "hash"))
     context = pa.list_(pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("first", pa.int32()), ("context", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(sent.value, np.uint8)
         for batch in batches:
             n_words, hits = [], []
             for text in batch[3]:
@@ -73,9 +60,8 @@ def _scan(docs: DataFrame, id_col: str, text_col: str, windows: DataFrame, windo
                 found = []
                 for size in sizes:
                     shingles = shingle_hashes(hashes, size)
-                    place = (shingles % np.uint64(FILTER_BITS)).astype(np.int64)
                     reach = window - size if size == shingle else 0
-                    for at in np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).tolist():
+                    for at in np.flatnonzero(may_contain(sent.value, shingles)).tolist():
                         first, last = max(0, at - reach), min(len(hashes), at + size + reach) - 1
                         found.append({"at": at, "hash": int(shingles[at].view(np.int64)), "first": first,
                                       "context": b" ".join(words_of(text[starts[first]:ends[last]])).decode()})

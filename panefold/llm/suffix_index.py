@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panefold.llm.hash_filter import hash_filter, may_contain
 from panefold.llm.rolling import ByteHashes
 from panefold.session import reuse
 
 #: Bytes of an anchor string. Shorter ones are sampled more thinly, but repeat more often by chance.
 ANCHOR = 48
-#: Bits of each of the two filters that the second scan uses, whatever the size of the corpus: 32 MB.
-FILTER_BITS = 1 << 28
-_BUCKET = 1 << 15
 #: Windows of a text that are looked at together.
 _PART = 1 << 19
 
@@ -75,19 +73,6 @@ def territories(text: bytes, length: int) -> Iterator[tuple[ByteHashes, int, np.
         yield hashes, at, strings[place[first]], hashes.between(first, first + n - 1 + length), first, n
 
 
-def _bits(hashes: DataFrame, column: str) -> np.ndarray:
-    bit = F.pmod(column, F.lit(FILTER_BITS))
-    bits = np.zeros((FILTER_BITS // _BUCKET, _BUCKET // 8), np.uint8)
-    for bucket, part in hashes.groupBy(F.floor(bit / _BUCKET)).agg(F.bitmap_construct_agg(bit % _BUCKET)).toLocalIterator():
-        bits[bucket] = np.frombuffer(part, np.uint8)
-    return bits.ravel()
-
-
-def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
-    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
     """Every string of ``length`` bytes that starts earlier too, as runs of starts: ``(doc, at, n)``.
 
@@ -108,7 +93,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .agg(F.count("*").alias("n"), F.min("body").alias("a"), F.max("body").alias("b")).filter("n > 1"))
     counted = reuse(counted.select("anchor", (F.col("a") != F.col("b")).alias("differ")))
     context = docs.sparkSession.sparkContext
-    sent = context.broadcast((_bits(counted, "anchor"), _bits(counted.filter("differ"), "anchor")))
+    sent = context.broadcast((hash_filter(counted, "anchor"), hash_filter(counted.filter("differ"), "anchor")))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again, differ = sent.value
@@ -116,12 +101,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for i, text in enumerate(batch[1]):
                 for hashes, offset, anchor, body, first, n in territories(text.as_py(), length):
-                    kept = np.flatnonzero(_is_set(again, anchor))
+                    kept = np.flatnonzero(may_contain(again, anchor))
                     if not len(kept):
                         continue
                     anchor, body, first, n = anchor[kept], body[kept], first[kept], n[kept]
                     windows = [None] * len(kept)
-                    for k in np.flatnonzero(_is_set(differ, anchor)).tolist():
+                    for k in np.flatnonzero(may_contain(differ, anchor)).tolist():
                         if (known := int(body[k])) not in sent_bodies:  # an equal territory of this task came with its windows
                             sent_bodies.add(known)
                             starts = np.arange(first[k], first[k] + n[k])
