@@ -92,9 +92,9 @@ def read_codec(ranks: bytes) -> TurnCodec:
 
 
 @cache
-def load_ranks(path: str | None = None) -> bytes:
-    """The vocabulary's rank file; by default the byte-level one in the folder that TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+def load_ranks(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> bytes:
+    """A vocabulary's rank file, by default from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 

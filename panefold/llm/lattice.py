@@ -133,7 +133,7 @@ def count_words(docs: DataFrame, text_col: str, trained_col: str) -> DataFrame:
             .agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")))
 
 
-def fit_pieces(words: DataFrame, ends: int, ranks: bytes, rounds: int = 2) -> tuple[list[bytes], np.ndarray, float]:
+def fit_pieces(words: DataFrame, ends: int, ranks: bytes, rounds: int = 3) -> tuple[list[bytes], np.ndarray, float]:
     """Piece log-probabilities by expectation maximisation over all training words; also that of the end of a text.
 
     The first round starts from the order of the vocabulary. A round sends one number per piece to the driver.

@@ -83,7 +83,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document, learnt from four fifths of them."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", in_part("doc_id", 5, 1).alias("held_out"))
-    scored = lattice.score_texts(docs.withColumn("trained", ~F.col("held_out")), "trained", load_ranks())
+    scored = lattice.score_texts(docs.withColumn("trained", ~F.col("held_out")), "trained",
+                                 load_ranks("byte_bpe_multi_50k.tiktoken"))
     return scored.withColumn("held_out", in_part("doc_id", 5, 1))
 
 

@@ -26,6 +26,8 @@ from panefold.session import reuse
 
 #: Bytes of an anchor string. Shorter ones are sampled more thinly, but repeat more often by chance.
 ANCHOR = 48
+#: Bits of an anchor's hash that are counted: a few more than the filters tell apart.
+_COUNTED = np.uint64((1 << 40) - 1)
 #: Windows of a text that are looked at together.
 _PART = 1 << 19
 
@@ -80,13 +82,13 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document, an earlier start. Rows that are equal in id and text are one document. Runs may overlap.
     """
     keyed = docs.filter(F.octet_length(text_col) >= length).select(
-        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).alias("doc"), F.col(text_col).cast("binary").alias("text"))
+        F.struct(F.col(id_col).alias("id"), F.hash(text_col).alias("h")).alias("doc"), F.col(text_col).cast("binary").alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch[0]:
                 for _, _, anchor, body, _, _ in territories(text.as_py(), length):
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array((body >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+                    yield pa.RecordBatch.from_arrays([pa.array((anchor & _COUNTED).view(np.int64)), pa.array((body >> np.uint64(32)).astype(np.uint32).view(np.int32))],
                                                      ["anchor", "body"])
 
     counted = (keyed.select("text").mapInArrow(anchors, "anchor long, body int").groupBy("anchor")
@@ -112,12 +114,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                             starts = np.arange(first[k], first[k] + n[k])
                             windows[k] = hashes.between(starts, starts + length).tobytes()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64)), batch[0].take(pa.array(np.full(len(kept), i))),
+                        [pa.array(anchor.astype(np.uint32).view(np.int32)), pa.array(body.view(np.int64)), batch[0].take(pa.array(np.full(len(kept), i))),
                          pa.array((first + offset).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(windows, pa.binary())],
                         ["anchor", "body", "doc", "at", "n", "windows"])
 
     kind = keyed.schema["doc"].dataType.simpleString()
-    in_order = (keyed.sortWithinPartitions("doc").mapInArrow(suffixes, f"anchor long, body long, doc {kind}, at int, n int, windows binary")
+    in_order = (keyed.sortWithinPartitions("doc").mapInArrow(suffixes, f"anchor int, body long, doc {kind}, at int, n int, windows binary")
                 .repartition("anchor").sortWithinPartitions("doc", "at", F.col("windows").isNull())
                 .select("body", "doc", "at", "n", "windows", F.xxhash64("doc", "at").alias("same")))
 
@@ -176,7 +178,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     shorter than ``length`` stay whole; an empty table stays empty, and further columns are ignored.
     """
     runs = repeated_spans(docs, id_col, text_col, length).groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-    texts = docs.select(F.col(id_col).alias("id"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).alias("doc"),
+    texts = docs.select(F.col(id_col).alias("id"), F.struct(F.col(id_col).alias("id"), F.hash(text_col).alias("h")).alias("doc"),
                         F.col(text_col).alias("text"))
     return (texts.join(runs, "doc", "left").select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                                                    cut(F.col("text"), F.col("runs"), length).alias("cut"))
