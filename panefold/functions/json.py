@@ -16,6 +16,8 @@ _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 # JSON white space (space, tab, line feed, carriage return) may surround a value.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# Closes the array that a value is parsed in; no input holds it.
+_MARKER = "end-of-value-5b1f9c6e"
 _DIGITS = r"^[0-9]+\z"
 
 
@@ -27,8 +29,13 @@ def path(field: str) -> str:
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; null when the text is not JSON, or JSON followed by something else.
+
+    Spark's parser stops after the first value. Inside an array that closes with a marker, anything between the
+    value and the marker is an error or moves the marker from its place.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    return F.when(F.try_variant_get(framed, "$[1]", "string") == _MARKER, F.variant_get(framed, "$[0]", "variant"))
 
 
 def is_object(text: Column, doc: Column) -> Column:

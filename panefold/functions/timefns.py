@@ -28,12 +28,12 @@ def from_epoch_days(days: Column) -> Column:
 def floor_to(ms: Column, size_ms: int) -> Column:
     """Start of the tumbling window of ``size_ms`` holding ``ms`` (floor, so
     negative times fall in the right window)."""
-    return F.floor(ms / F.lit(size_ms)).cast("bigint") * F.lit(size_ms)
+    return ms - F.pmod(ms, F.lit(size_ms).cast("bigint"))
 
 
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(floor_to(ms, 86_400_000) / F.lit(86_400_000)).cast("int"))
 
 
 def utc_hour_start(ts: Column) -> Column:

@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, functions as F
 from panefold.operators import scan
 from panefold.operators.records import ARRIVAL_ORDER, arrival_bucket
 
-# Side tables at or under this many rows are shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def latest_per_key(side: DataFrame, key: str, fields: Sequence[str],
@@ -65,19 +63,8 @@ def side_items(lines: DataFrame, value: str = "value") -> DataFrame:
     return items.select(F.trim(F.col("_raw")).alias("item")).filter(F.col("item") != "").distinct()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows; a larger
-    side is left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def tag_listed(records: DataFrame, items: DataFrame, column: str, output: str = "listed") -> DataFrame:
     """``output`` is true when ``column`` with surrounding spaces removed is one of ``items``."""
-    side = bounded_broadcast(items.select(F.col("item").alias("_item"), F.lit(True).alias("_hit")))
+    side = items.select(F.col("item").alias("_item"), F.lit(True).alias("_hit"))
     joined = records.join(side, F.trim(F.col(column)) == F.col("_item"), "left")
     return joined.withColumn(output, F.coalesce(F.col("_hit"), F.lit(False))).drop("_item", "_hit")

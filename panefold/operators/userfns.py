@@ -12,7 +12,9 @@ import asyncio
 from collections.abc import Awaitable, Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 AsyncCall = Callable[[dict], Awaitable[dict]]
@@ -48,13 +50,13 @@ def async_map(df: DataFrame, call: AsyncCall, schema: StructType | str, *, max_i
     At most ``max_in_flight`` calls are pending per task; a call slower than
     ``timeout_s`` raises ``TimeoutError`` and fails the job.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = pdf.to_dict("records")
-            results = _run_batch(rows, call, max_in_flight, timeout_s)
-            yield pd.DataFrame.from_records(results, columns=list(pdf.columns)) if results else pdf.iloc[0:0]
+    out = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
 
-    return df.mapInPandas(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # as Python rows, integers next to nulls stay integers
+            yield pa.RecordBatch.from_pylist(_run_batch(batch.to_pylist(), call, max_in_flight, timeout_s), schema=out)
+
+    return df.mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------- functions with setup, per key and per pane

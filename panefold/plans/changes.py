@@ -375,15 +375,7 @@ SELECT p.server, p.day, n_creates, n_updates, n_deletes,
 FROM per_day p LEFT JOIN init i ON p.server = i.server"""
 
 
-def mysql_change_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed change table of campus.student: snapshot rows and log changes, one row per change.
-
-    Appending it to a table as a stream is :func:`panefold.streaming.jobs.change_capture`.
-    """
-    return _campus_students(spark, data_dir).select(
-        "server", "op", "s_id", "s_name", "s_birth", "s_sex", "file", "pos", "row", "commit_ms", "capture_ms")
-
-
+# The change table of campus.student, one row per change (see stream_jobs.mysql_change_capture_job).
 MYSQL_CHANGE_CAPTURE_JOB_SQL = f"""
 SELECT server, op, s_id, s_name, s_birth, s_sex, file, pos, row, commit_ms, capture_ms
 FROM {CAMPUS_STUDENTS_SQL} c"""

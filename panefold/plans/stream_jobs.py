@@ -92,6 +92,16 @@ def state_snapshot_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.select("name", F.col(count_field).cast("bigint").alias("n"))
 
 
+def mysql_change_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the changes of campus.student to a table as they are captured, and return the table."""
+    run = run_folder(spark, "change_capture")
+    changes = flatten_mysql(stored_stream(spark, data_dir, "mysql_changes"))
+    students = changes.filter((F.col("db") == "campus") & (F.col("table_name") == "student") & F.col("op").isin("r", "c", "u", "d"))
+    columns = ["server", "op", "s_id", "s_name", "s_birth", "s_sex", "file", "pos", "row", "commit_ms", "capture_ms"]
+    jobs.run_to_end(jobs.change_capture(students.select(*columns), f"{run}/out", f"{run}/checkpoint"))
+    return sinks.read_committed(spark, f"{run}/out", students.select(*columns).schema).select(*columns)
+
+
 def student_mirror_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror of current campus.student rows, merged batch by batch from the change stream."""
     run = run_folder(spark, "student_mirror")
@@ -133,10 +143,8 @@ def late_window_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = main_people(stored_stream(spark, data_dir, "trade_messages"), MAIN_TOPIC) \
         .select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name", "ts_ms", "money")
     job = LateFiringStream(["name"], 10_000, 5_000, 2_000, f"{run}/out")
-    query = jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", f"{run}/checkpoint"))
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    job.finish(spark, last + 1)
-    return job.firings(spark)
+    jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", f"{run}/checkpoint"))
+    return job.firings(spark, ended=True)
 
 
 def self_advancing_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +155,5 @@ def self_advancing_watermark_stream(spark: SparkSession, data_dir: str) -> DataF
     run = run_folder(spark, "advancing_watermark")
     recs = main_people(stored_stream(spark, data_dir, "trade_messages"), MAIN_TOPIC).select("arrival_ms", "ts_ms")
     job = AdvancingWatermarkStream(0, 60_000, f"{run}/out")
-    query = jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", f"{run}/checkpoint"))
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    job.finish(spark, last + 1)
-    return job.ticks(spark)
+    jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", f"{run}/checkpoint"))
+    return job.ticks(spark, ended=True)

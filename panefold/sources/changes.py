@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import (DataType, IntegerType, LongType, StringType, StructField, StructType)
 
+from panefold.functions.json import is_object, parse
+
 HEARTBEAT_PREFIX = "__debezium-heartbeat."
 CORRUPT = "_corrupt"
 
@@ -61,20 +63,21 @@ def is_heartbeat(topic: Column) -> Column:
 
 def parse_envelopes(messages: DataFrame, schema: StructType, value: str = "value") -> DataFrame:
     """Add ``env``, the parsed envelope, to change messages with a value on
-    non-heartbeat topics. ``env._corrupt`` holds values that did not parse."""
+    non-heartbeat topics. It is null, or has ``env._corrupt``, where the value is not one JSON object of this schema."""
     live = messages.filter(F.col(value).isNotNull() & ~is_heartbeat(F.col("topic")))
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    return live.withColumn("env", F.from_json(F.col(value), schema, opts))
+    text = F.col(value)
+    return live.withColumn("env", F.when(is_object(text, parse(text)), F.from_json(text, schema, opts)))
 
 
 def good(parsed: DataFrame) -> DataFrame:
     """Envelopes that parsed."""
-    return parsed.filter(F.col(f"env.{CORRUPT}").isNull())
+    return parsed.filter(F.col("env").isNotNull() & F.col(f"env.{CORRUPT}").isNull())
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Envelopes that did not parse, with their raw value, for inspection."""
-    return parsed.filter(F.col(f"env.{CORRUPT}").isNotNull()).drop("env")
+    return parsed.filter(F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull()).drop("env")
 
 
 def image(row_field: str, op: Column | None = None) -> Column:

@@ -11,20 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 MESSAGE_KEYS = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; Catalyst prunes unused columns and pushes filters.
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key; the last value counts. Spark rejects such objects otherwise."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    A table stored as fewer splits than the cluster has cores (one small file
-    with a single row group is read by one task) is spread round-robin over
-    the default parallelism first, so per-row parsing runs on every core. A
-    large table has far more splits than cores and is read as it is.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; Catalyst prunes unused columns and pushes filters."""
+    accept_repeated_keys(spark)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def distinct_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:

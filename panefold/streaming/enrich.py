@@ -15,7 +15,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panefold.operators.enrich import bounded_broadcast
 from panefold.streaming import sinks
 
 
@@ -28,6 +27,6 @@ def enrich_stream(main: DataFrame, side: Callable[[], DataFrame], key: str, fiel
     """
     def enrich(batch: DataFrame, batch_id: int) -> None:
         current = side().select(F.col(key), *[F.col(f).alias(prefix + f) for f in fields])
-        sinks.write_batch_once(batch.join(bounded_broadcast(current), on=key, how="left"), batch_id, out_dir)
+        sinks.write_batch_once(batch.join(current, on=key, how="left"), batch_id, out_dir)
 
     return main.writeStream.foreachBatch(enrich).option("checkpointLocation", checkpoint)

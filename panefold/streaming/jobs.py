@@ -6,24 +6,23 @@ checkpoint folder, so a restarted query continues where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from panefold.operators.enrich import bounded_broadcast
+from panefold.session import reuse
 from panefold.sources.tables import MESSAGE_KEYS
 from panefold.streaming import sinks
 
 
-def run_to_end(writer: DataStreamWriter, timeout_s: float = 900.0) -> StreamingQuery:
-    """Process everything available now, then stop; raises on failure or timeout."""
+def run_to_end(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
+    """Process everything available now, then stop; raises on failure, and after ``timeout_s`` if one is given."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     if query.exception() is not None:
@@ -97,24 +96,27 @@ def key_counts(records: DataFrame, key: str, out_dir: str, checkpoint: str) -> D
 
 
 def seen_before(records: DataFrame, key: str, order: Sequence[str], out_dir: str, checkpoint: str) -> DataStreamWriter:
-    """Mark each record whether its key appeared before, with a per-key marker in
-    durable state. Rows of a key within a micro-batch are taken in ``order``;
-    micro-batches follow arrival order."""
-    out_schema = StructType(records.schema.fields + [StructField("seen_before", BooleanType(), False)])
-    state_schema = StructType([StructField("seen", BooleanType(), False)])
-    order = list(order)
+    """Mark each record whether its key appeared before.
 
-    def mark(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="mergesort")
-        first = bool(state.exists)
-        flags = [first] + [True] * (len(rows) - 1)
-        state.update((True,))
-        yield rows.assign(seen_before=flags)
+    The first record of a key, in ``order``, is the only one not seen before. Within a micro-batch it is a minimum per
+    key, combined before the shuffle, so that no key's records are gathered; earlier batches' keys are read back from
+    the committed output. Micro-batches follow arrival order.
+    """
+    def mark(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if sinks.is_committed(spark, out_dir, batch_id):
+            return
+        rows = reuse(batch.withColumn("_at", F.struct(*order)))
+        first = rows.groupBy(key).agg(F.min("_at").alias("_first"))
+        if sinks.has_commits(spark, out_dir):
+            known = sinks.read_committed(spark, out_dir).filter(~F.col("seen_before")).select(F.col(key).alias("_known"))
+            first = first.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+        first = first.select(F.col(key).alias("_key"), "_first")
+        marked = rows.join(first, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_at") == F.col("_first")), "left")
+        sinks.write_batch_once(marked.withColumn("seen_before", F.col("_first").isNull()).drop("_at", "_key", "_first"),
+                               batch_id, out_dir)
 
-    marked = records.groupBy(key).applyInPandasWithState(
-        mark, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    return marked.writeStream.outputMode("append").foreachBatch(_updates_sink(out_dir)) \
-        .option("checkpointLocation", checkpoint)
+    return records.writeStream.foreachBatch(mark).option("checkpointLocation", checkpoint)
 
 
 def mirror_merge(changes: DataFrame, key: str, order: Sequence[str], fields: Sequence[str], out_dir: str,
@@ -163,7 +165,7 @@ def _bucket_versions(spark, data_dir: str, index_dir: str, before: int | None =
         index = index.filter(F.col("batch_id") < before)
     latest = index.groupBy("_bucket").agg(F.max("batch_id").alias("batch_id"))
     data = sinks.read_committed(spark, data_dir)
-    return data.join(bounded_broadcast(latest), on=["_bucket", "batch_id"], how="inner").drop("batch_id")
+    return data.join(latest, on=["_bucket", "batch_id"], how="inner").drop("batch_id")
 
 
 def read_mirror(spark, out_dir: str) -> DataFrame | None:

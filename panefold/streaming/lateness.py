@@ -14,8 +14,8 @@ largest event time of every earlier record. Each micro-batch:
    drops panes that can receive no more records.
 
 Micro-batches must follow arrival order (one file or offset range after
-another). :meth:`LateFiringStream.finish` fires the panes still open when
-the input ends. A replayed batch is skipped; a batch that failed before its
+another). :meth:`LateFiringStream.firings` adds the panes still open
+when the input has ended. A replayed batch is skipped; a batch that failed before its
 commit is computed again from the same state.
 """
 
@@ -58,7 +58,7 @@ class LateFiringStream:
             StructField("money_sum", LongType(), True), StructField("firings", IntegerType(), True),
             StructField("fired", BooleanType(), True)])
 
-    def _state(self, spark: SparkSession, batch_id: int) -> tuple[int | None, DataFrame]:
+    def _state(self, spark: SparkSession, batch_id: int | None = None) -> tuple[int | None, DataFrame]:
         prev_max = sinks.read_latest_version(spark, self.max_dir, MAX_SCHEMA, before=batch_id)
         m = prev_max.first()["m"] if prev_max is not None else None
         panes = sinks.read_latest_version(spark, self.pane_dir, self.pane_schema, before=batch_id)
@@ -70,6 +70,7 @@ class LateFiringStream:
         spark = batch.sparkSession
         if sinks.is_committed(spark, self.fire_dir, batch_id):
             return
+        batch = reuse(batch)
         m_prev, panes_prev = self._state(spark, batch_id)
         d = with_max_event_time(batch, output="_in_batch")
         d = d.withColumn("prev_max_ts", F.greatest(F.lit(m_prev).cast("bigint"), F.col("_in_batch"))) \
@@ -125,18 +126,18 @@ class LateFiringStream:
         sinks.write_batch_once(open_panes.select(*[f.name for f in self.pane_schema.fields]), batch_id, self.pane_dir)
         sinks.write_batch_once(first.unionByName(refires), batch_id, self.fire_dir)
 
-    def finish(self, spark: SparkSession, next_batch_id: int) -> None:
-        """At the end of input, fire every pane that never fired, with all its rows."""
-        if sinks.is_committed(spark, self.fire_dir, next_batch_id):
-            return
-        _, panes = self._state(spark, next_batch_id)
-        unfired = panes.filter(~F.col("fired") & (F.col("n_rows") > 0))
-        out = unfired.select(*self.pane, F.lit(1).alias("firing_no"), F.col("n_rows").cast("bigint"),
-                             F.col("money_sum").cast("bigint"))
-        sinks.write_batch_once(out, next_batch_id, self.fire_dir)
+    def firings(self, spark: SparkSession, ended: bool = False) -> DataFrame:
+        """All firings so far; once the input has ended, also those of panes that never fired, with all their rows.
 
-    def firings(self, spark: SparkSession) -> DataFrame:
-        return sinks.read_committed(spark, self.fire_dir).drop("batch_id")
+        Reads only, so that the job can go on afterwards.
+        """
+        fired = sinks.read_committed(spark, self.fire_dir).drop("batch_id")
+        if not ended:
+            return fired
+        _, panes = self._state(spark)
+        unfired = panes.filter(~F.col("fired") & (F.col("n_rows") > 0))
+        return fired.unionByName(unfired.select(*self.pane, F.lit(1).alias("firing_no"), F.col("n_rows").cast("bigint"),
+                                                F.col("money_sum").cast("bigint")))
 
 
 TICK_STATE = StructType([StructField("t1", LongType(), True), StructField("done", LongType(), True),
@@ -152,8 +153,8 @@ class AdvancingWatermarkStream:
     a record arriving at or before a tick counts before it. Tick ``k`` emits
     ``k + max(ts_i - k_i) - D - 1`` over the records counted by then, ``k_i``
     being the ticks before record ``i``. A tick is emitted once a later arrival
-    shows that no further record can count for it; :meth:`finish` emits the
-    rest, up to the first tick at or after the last arrival. Micro-batches must
+    shows that no further record can count for it; :meth:`ticks` adds the
+    rest once the input has ended, up to the first tick at or after the last arrival. Micro-batches must
     follow arrival order.
     """
 
@@ -163,7 +164,7 @@ class AdvancingWatermarkStream:
         self.pending_dir = f"{out_dir}/pending"
         self.tick_dir = f"{out_dir}/ticks"
 
-    def _state(self, spark: SparkSession, batch_id: int):
+    def _state(self, spark: SparkSession, batch_id: int | None = None):
         st = sinks.read_latest_version(spark, self.state_dir, TICK_STATE, before=batch_id)
         row = st.first() if st is not None else None
         pend = sinks.read_latest_version(spark, self.pending_dir, PENDING_SCHEMA, before=batch_id)
@@ -208,16 +209,14 @@ class AdvancingWatermarkStream:
         sinks.write_batch_once(groups.filter(F.col("tick_no") > upto), batch_id, self.pending_dir)
         sinks.write_batch_once(ticks, batch_id, self.tick_dir)
 
-    def finish(self, spark: SparkSession, next_batch_id: int) -> None:
-        """Emit the ticks left once the input ends, up to the first at or after the last arrival."""
-        if sinks.is_committed(spark, self.tick_dir, next_batch_id):
-            return
-        (t1, done, best, a_max), pending = self._state(spark, next_batch_id)
-        if t1 is None:
-            return
-        last = (-(-a_max // self.period_ms) * self.period_ms - t1) // self.period_ms + 1
-        ticks, _ = self._emit(spark, pending, t1, done, max(done, last), best)
-        sinks.write_batch_once(ticks, next_batch_id, self.tick_dir)
+    def ticks(self, spark: SparkSession, ended: bool = False) -> DataFrame:
+        """All ticks so far; once the input has ended, also those up to the first at or after the last arrival.
 
-    def ticks(self, spark: SparkSession) -> DataFrame:
-        return sinks.read_committed(spark, self.tick_dir).drop("batch_id")
+        Reads only, so that the job can go on afterwards.
+        """
+        emitted = sinks.read_committed(spark, self.tick_dir).drop("batch_id")
+        (t1, done, best, a_max), pending = self._state(spark)
+        if not ended or t1 is None:
+            return emitted
+        last = (-(-a_max // self.period_ms) * self.period_ms - t1) // self.period_ms + 1
+        return emitted.unionByName(self._emit(spark, pending, t1, done, max(done, last), best)[0])

@@ -15,6 +15,7 @@ attempt, never lose or double rows.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -24,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from panefold.operators.enrich import bounded_broadcast
-from panefold.session import shared_dir
 
 COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False), StructField("attempt", StringType(), False)])
 
@@ -73,7 +72,7 @@ def read_committed(spark: SparkSession, out_dir: str, schema: StructType | None
     if schema is not None:
         reader = reader.schema(StructType(schema.fields + COMMIT_SCHEMA.fields))
     data = reader.option("basePath", f"{out_dir}/data").parquet(f"{out_dir}/data")
-    return data.join(bounded_broadcast(first), on=["batch_id", "attempt"], how="inner").drop("attempt")
+    return data.join(first, on=["batch_id", "attempt"], how="inner").drop("attempt")
 
 
 def read_latest_version(spark: SparkSession, out_dir: str, schema: StructType | None = None,
@@ -112,70 +111,71 @@ class RetryingDelivery:
     For batch ``N`` the pending rows left by batch ``N-1`` are sent first,
     then the new rows. ``sender`` gets a pandas frame (with an ``attempts``
     column counting this attempt) inside Arrow-batched tasks and returns one
-    boolean per row. Delivered rows go to the delivery log, failed rows become
-    the pending table of batch ``N``. Both are written with the batch's commit,
-    so a committed batch is never sent again and no row is lost. A batch that
-    fails before its commit is sent again when it is replayed (at least once),
-    so receivers should ignore repeats by the message coordinates.
+    boolean per row. All rows are written to one table with a ``delivered``
+    column and a single commit: the refused ones are the pending rows of the
+    next batch, the others the delivery log. A committed batch is never sent
+    again and no row is lost. A batch that fails before its commit is sent
+    again when it is replayed (at least once), so receivers should ignore
+    repeats by the message coordinates.
     """
 
+    #: Resend rounds that fit between two batches of the stream.
+    ROUNDS = 1 << 20
+
     def __init__(self, sender: Sender, out_dir: str, schema: StructType):
         self.sender = sender
         self.out_dir = out_dir
         self.schema = schema
-        self.pending_dir = f"{out_dir}/pending"
-        self.log_dir = f"{out_dir}/log"
+        self.sent_schema = StructType([*schema.fields, StructField("attempts", IntegerType(), True),
+                                       StructField("delivered", BooleanType(), True)])
 
     def _pending(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        sch = StructType(self.schema.fields + [StructField("attempts", IntegerType(), True)])
-        prev = read_latest_version(spark, self.pending_dir, sch, before)
-        return prev if prev is not None else spark.createDataFrame([], sch)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if is_committed(spark, self.log_dir, batch_id):
+        last = read_latest_version(spark, self.out_dir, self.sent_schema, before)
+        if last is None:
+            last = spark.createDataFrame([], self.sent_schema)
+        return last.filter(~F.col("delivered")).drop("delivered")
+
+    def _send(self, new: DataFrame, version: int) -> None:
+        spark = new.sparkSession
+        if is_committed(spark, self.out_dir, version):
             return
-        new = batch.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("attempts", F.lit(0))
-        todo = self._pending(spark, before=batch_id).unionByName(new)
+        rows = new.select(*[F.col(f.name) for f in self.schema.fields]).withColumn("attempts", F.lit(0))
         sender = self.sender
-        out_schema = StructType(todo.schema.fields + [StructField("delivered", BooleanType(), True)])
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
                 pdf = pdf.assign(attempts=pdf["attempts"] + 1)
-                ok = sender(pdf)
-                yield pdf.assign(delivered=ok.astype(bool).values)
-
-        sent = todo.mapInPandas(send, out_schema)
-        # Materialise the send results once in the shared checkpoint folder, so
-        # the two writes below never call the receiver a second time.
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
-        sent = sent.checkpoint(eager=True)
-        # Pending rows first: the delivery-log commit is the commit of the whole batch.
-        write_batch_once(sent.filter(~F.col("delivered")).drop("delivered"), batch_id, self.pending_dir)
-        write_batch_once(sent.filter("delivered").drop("delivered"), batch_id, self.log_dir)
+                yield pdf.assign(delivered=sender(pdf).astype(bool).values)
+
+        todo = self._pending(spark, before=version).unionByName(rows)
+        write_batch_once(todo.mapInPandas(send, self.sent_schema), version, self.out_dir)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._send(batch, batch_id * self.ROUNDS)
 
     def pending_count(self, spark: SparkSession) -> int:
         return self._pending(spark).count()
 
-    def drain(self, spark: SparkSession, next_batch_id: int, max_rounds: int = 100) -> int:
-        """After the input ends, resend pending rows in further batches until none is left.
+    def drain(self, spark: SparkSession, max_rounds: int | None = None, first_wait_s: float = 0.1,
+              longest_wait_s: float = 60.0) -> None:
+        """Resend pending rows until none is left, with a growing wait between rounds.
 
-        Raises when rows are still pending after ``max_rounds`` rounds; rows are never dropped.
+        Rounds are numbered between the stream's batches, which may go on afterwards. With ``max_rounds``, raises when
+        rows are still pending after so many; rows are never dropped.
         """
-        batch_id = next_batch_id
-        empty = spark.createDataFrame([], self.schema)
+        rounds, wait = 0, first_wait_s
         while self.pending_count(spark) > 0:
-            if batch_id - next_batch_id >= max_rounds:
+            if max_rounds is not None and rounds >= max_rounds:
                 raise RuntimeError("receiver keeps refusing rows; they stay pending")
-            self(empty, batch_id)
-            batch_id += 1
-        return batch_id
+            if rounds:
+                time.sleep(wait)
+                wait = min(2 * wait, longest_wait_s)
+            last = _commits(spark, self.out_dir).agg(F.max("batch_id")).first()[0]
+            self._send(spark.createDataFrame([], self.schema), last + 1)
+            rounds += 1
 
     def delivered(self, spark: SparkSession) -> DataFrame:
-        sch = StructType(self.schema.fields + [StructField("attempts", IntegerType(), True)])
-        return read_committed(spark, self.log_dir, sch).drop("batch_id")
+        return read_committed(spark, self.out_dir, self.sent_schema).filter("delivered").drop("batch_id", "delivered")
 
 
 # ---------------------------------------------------------------- per-key push
@@ -191,21 +191,22 @@ class Connection:
 
 
 def push_per_key(df: DataFrame, key: str, order: Sequence[str], connect: Callable[[str], Connection], *,
-                 n_tasks: int = 8, max_failures: int = 10) -> DataFrame:
+                 max_failures: int | None = None, longest_wait_s: float = 60.0) -> DataFrame:
     """Push rows over one long-lived connection per key, in ``order`` within a key.
 
     Rows are hash-partitioned by key and sorted, so each key is served by one
     task. A row first joins its key's backlog; the backlog is sent in order,
     and a dropped connection is reopened before retrying, so backlog rows go
-    first. More than ``max_failures`` drops in a row fail the task (and the
-    job) instead of losing rows. Returns one receipt per delivered row with
+    first, with a growing wait between attempts. With ``max_failures``, more
+    drops in a row fail the task (and the job) instead of losing rows. A key's
+    connection is closed once its rows are sent. Returns one receipt per delivered row with
     ``delivery_no``, its position among the key's deliveries.
 
     Delivery is at least once: a task lost midway is run again and resends
     its rows from the start, so receivers should ignore repeats by the
     message coordinates.
     """
-    routed = df.repartition(n_tasks, F.col(key)).sortWithinPartitions(key, *order)
+    routed = df.repartition(F.col(key)).sortWithinPartitions(key, *order)
     out_schema = StructType(df.schema.fields + [StructField("delivery_no", LongType(), False)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,6 +217,9 @@ def push_per_key(df: DataFrame, key: str, order: Sequence[str], connect: Callabl
             receipts = []
             for row in pdf.to_dict("records"):
                 k = row[key]
+                for other in [c for c in conns if c != k]:
+                    conns.pop(other).close()
+                    counts.pop(other, None), backlog.pop(other, None)
                 q = backlog.setdefault(k, deque())
                 q.append(row)
                 failures = 0
@@ -227,8 +231,10 @@ def push_per_key(df: DataFrame, key: str, order: Sequence[str], connect: Callabl
                     except ConnectionError:
                         failures += 1
                         conns.pop(k).close()
-                        if failures > max_failures:
+                        if max_failures is not None and failures > max_failures:
                             raise
+                        if failures > 1:
+                            time.sleep(min(0.05 * 2 ** min(failures, 20), longest_wait_s))
                         continue
                     failures = 0
                     sent = q.popleft()

@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from panefold.sources.tables import accept_repeated_keys
+
 
 def stored_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the stored table ``<data_dir>/<name>.parquet`` (and any later files
-    matching it) as new files arrive; progress is kept in the query checkpoint."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the stored table ``<data_dir>/<name>.parquet``, a file or a folder of part files, and part files that
+    arrive later; progress is kept in the query checkpoint."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    accept_repeated_keys(spark)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A stream reads folders only; as a pattern, the path may also be a single file.
+    return reader.parquet(path[:-1] + "[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def test_retry_buffer_delivers_each_once(spark, small_dir):
     delivery = sinks.RetryingDelivery(receiver, out, recs.schema)
     delivery(recs, 0)
     delivery(recs.filter(F.lit(False)), 0)
-    delivery.drain(spark, 1)
+    delivery.drain(spark)
     got = delivery.delivered(spark)
     assert got.count() == recs.count()
     assert got.filter(F.col("attempts") == 2).count() == recs.filter(F.col("kafka_offset") % 10 == 0).count()
@@ -109,7 +109,7 @@ def _feed_in_parts(spark, table_df, order_cols, parts: int, base: str) -> list[s
 def test_mirror_merge_across_restarts_equals_compaction(spark, small_dir):
     from panefold.plans.changes import flatten_mysql, student_current_state
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = read_table(spark, small_dir, "mysql_changes", spread=False)
+    raw = read_table(spark, small_dir, "mysql_changes")
     parts = _feed_in_parts(spark, raw, ["kafka_ts", "topic", "kafka_partition", "kafka_offset"], 3, base)
     feed, out, ck = f"{base}/feed", f"{base}/out", f"{base}/ck"
     for part in parts:
@@ -128,7 +128,7 @@ def test_mirror_merge_across_restarts_equals_compaction(spark, small_dir):
 def test_partition_progress_resumes(spark, small_dir):
     from tests.support import diff
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = read_table(spark, small_dir, "trade_messages", spread=False)
+    raw = read_table(spark, small_dir, "trade_messages")
     parts = _feed_in_parts(spark, raw, ARRIVAL_ORDER, 2, base)
     feed, out, ck = f"{base}/feed", f"{base}/out", f"{base}/ck"
     for part in parts:
@@ -151,7 +151,7 @@ def test_exact_lateness_stream_matches_replay(spark, scale, n_parts):
     from tests.support import diff
     small_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = read_table(spark, small_dir, "trade_messages", spread=False)
+    raw = read_table(spark, small_dir, "trade_messages")
     parts = _feed_in_parts(spark, raw, ARRIVAL_ORDER, n_parts, base)
     feed, ck = f"{base}/feed", f"{base}/ck"
     firing_job = LateFiringStream(["name"], 10_000, 5_000, 2_000, f"{base}/out")
@@ -162,8 +162,7 @@ def test_exact_lateness_stream_matches_replay(spark, scale, n_parts):
             .select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name", "ts_ms", "money")
         q = jobs.run_to_end(recs.writeStream.foreachBatch(firing_job).option("checkpointLocation", ck))
         last = max(last, q.lastProgress["batchId"] if q.lastProgress else last)
-    firing_job.finish(spark, last + 1)
-    got = firing_job.firings(spark)
+    got = firing_job.firings(spark, ended=True)
     want = late_window_firings_job(spark, small_dir)
     assert diff(got.toPandas(), want.select(*got.columns).toPandas()) is None
 
@@ -173,7 +172,7 @@ def test_advancing_watermark_stream_matches_replay(spark, small_dir):
     from panefold.streaming.lateness import AdvancingWatermarkStream
     from tests.support import diff
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = read_table(spark, small_dir, "trade_messages", spread=False)
+    raw = read_table(spark, small_dir, "trade_messages")
     parts = _feed_in_parts(spark, raw, ARRIVAL_ORDER, 3, base)
     feed, ck = f"{base}/feed", f"{base}/ck"
     job = AdvancingWatermarkStream(0, 60_000, f"{base}/out")
@@ -183,7 +182,34 @@ def test_advancing_watermark_stream_matches_replay(spark, small_dir):
         recs = main_people(folder_stream(spark, feed, raw.schema)).select("arrival_ms", "ts_ms")
         q = jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", ck))
         last = max(last, q.lastProgress["batchId"] if q.lastProgress else last)
-    job.finish(spark, last + 1)
-    got = job.ticks(spark)
+    got = job.ticks(spark, ended=True)
     want = self_advancing_watermark_ticks(spark, small_dir)
     assert diff(got.toPandas(), want.toPandas()) is None
+
+
+def test_jobs_read_tables_of_one_file_and_of_many(spark, small_dir):
+    from panefold.plans.stream_jobs import exactly_once_file_write_job, line_echo_job
+    from tests.support import diff
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("socket_lines", "trade_messages"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (line_echo_job, exactly_once_file_write_job):
+        one, many = job(spark, small_dir).toPandas(), job(spark, folder).toPandas()
+        assert len(one) > 0 and diff(one, many) is None
+
+
+def test_delivery_survives_replays_and_goes_on_after_a_drain(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    rows = lambda a, b: spark.range(a, b).withColumnRenamed("id", "kafka_offset")
+
+    def receiver(pdf):
+        # A made-up receiver that refuses every third offset twice.
+        return (pdf["attempts"] > 2) | (pdf["kafka_offset"] % 3 != 0)
+
+    delivery = sinks.RetryingDelivery(receiver, out, rows(0, 1).schema)
+    delivery(rows(0, 30), 0)
+    delivery(rows(0, 30), 0)  # a replay after the commit
+    delivery.drain(spark)
+    delivery(rows(30, 50), 1)
+    delivery.drain(spark)
+    assert sorted(r["kafka_offset"] for r in delivery.delivered(spark).collect()) == list(range(50))
