@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panefold.llm.common import stored
 from panefold.llm.hash_filter import hash_filter, may_contain
 from panefold.llm.rolling import ByteHashes
-from panefold.session import reuse
 
 #: Bytes of an anchor string. Shorter ones are sampled more thinly, but repeat more often by chance.
 ANCHOR = 48
@@ -93,7 +93,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     counted = (keyed.select("text").mapInArrow(anchors, "anchor long, body int").groupBy("anchor")
                .agg(F.count("*").alias("n"), F.min("body").alias("a"), F.max("body").alias("b")).filter("n > 1"))
-    counted = reuse(counted.select("anchor", (F.col("a") != F.col("b")).alias("differ")))
+    counted = stored(counted.select("anchor", (F.col("a") != F.col("b")).alias("differ")), "repeated_anchors")
     context = docs.sparkSession.sparkContext
     sent = context.broadcast((hash_filter(counted, "anchor"), hash_filter(counted.filter("differ"), "anchor")))
 
