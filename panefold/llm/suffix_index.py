@@ -75,6 +75,22 @@ def territories(text: bytes, length: int) -> Iterator[tuple[ByteHashes, int, np.
         yield hashes, at, strings[place[first]], hashes.between(first, first + n - 1 + length), first, n
 
 
+def window_hashes(texts: list[bytes], length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes of each short text, in order."""
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(texts):
+        to, size = at, 0
+        while to < len(texts) and (to == at or size + len(texts[to]) <= _PART):
+            size += len(texts[to])
+            to += 1
+        sizes = np.fromiter(map(len, texts[at:to]), np.int64, to - at)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(size)
+        starts = np.flatnonzero(left >= length)
+        found.append(ByteHashes(b"".join(texts[at:to])).between(starts, starts + length))
+        at = to
+    return np.concatenate(found)
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
     """Every string of ``length`` bytes that starts earlier too, as runs of starts: ``(doc, at, n)``.
 
@@ -102,7 +118,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         sent_bodies: set[int] = set()
         for batch in batches:
             for i, text in enumerate(batch[1]):
-                for hashes, offset, anchor, body, first, n in territories(text.as_py(), length):
+                raw = text.as_py()
+                for _, offset, anchor, body, first, n in territories(raw, length):
                     kept = np.flatnonzero(may_contain(again, anchor))
                     if not len(kept):
                         continue
@@ -111,8 +128,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     for k in np.flatnonzero(may_contain(differ, anchor)).tolist():
                         if (known := int(body[k])) not in sent_bodies:  # an equal territory of this task came with its windows
                             sent_bodies.add(known)
-                            starts = np.arange(first[k], first[k] + n[k])
-                            windows[k] = hashes.between(starts, starts + length).tobytes()
+                            start = int(first[k]) + offset
+                            windows[k] = raw[start:start + int(n[k]) - 1 + length]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchor.astype(np.uint32).view(np.int32)), pa.array(body.view(np.int64)), batch[0].take(pa.array(np.full(len(kept), i))),
                          pa.array((first + offset).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(windows, pa.binary())],
@@ -137,7 +154,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield batch.select([1, 2, 3]).filter(pa.array(repeated))
             sizes = batch[3].to_numpy() * batch[4].is_valid().to_numpy(zero_copy_only=False)
             owner = np.repeat(np.arange(len(batch)), sizes)
-            found = single.add(np.frombuffer(b"".join(w for w in batch[4].to_pylist() if w), np.uint64)) & ~repeated[owner]
+            found = single.add(window_hashes([w for w in batch[4].to_pylist() if w], length)) & ~repeated[owner]
             # Neighbouring windows of a territory make a run.
             edge = np.concatenate(([True], owner[1:] != owner[:-1]))[:len(owner)]
             starts = np.flatnonzero(found & (edge | ~np.concatenate(([False], found[:-1]))[:len(found)]))
