@@ -3,7 +3,8 @@
 Only suffixes that could matter are indexed. In every ``length``-byte window the position of the smallest hashed
 ``ANCHOR``-byte string is the window's anchor; equal windows have equal anchors. Windows that share an anchor form a
 territory. A first scan finds the anchors that occur again; a second one sends the territories around them to the
-index: whole, and where copies differ also window by window.
+index: whole, and where copies differ also window by window. A task sends a territory to the index once; its further
+copies are known to be repeated, so a passage that many documents share does not gather in one place.
 
 The index of a partition is a family of sorted arrays of suffixes, compared by the hash of their first ``length``
 bytes. Batches arrive in document order. Each gets its own array, is looked up in the existing ones, and joins them;
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,34 +117,40 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again, differ = sent.value
-        sent_bodies: set[int] = set()
+        own, last = SuffixFamily(), None
         for batch in batches:
-            for i, text in enumerate(batch[1]):
-                raw = text.as_py()
+            for i, (text, same) in enumerate(zip(batch[1], batch[2].to_numpy().tolist())):
+                if same == last:  # an equal row: the same document
+                    continue
+                raw, last = text.as_py(), same
                 for _, offset, anchor, body, first, n in territories(raw, length):
                     kept = np.flatnonzero(may_contain(again, anchor))
                     if not len(kept):
                         continue
-                    anchor, body, first, n = anchor[kept], body[kept], first[kept], n[kept]
+                    anchor, body, first, n = anchor[kept], body[kept], first[kept] + offset, n[kept]
+                    # What this task has met before is repeated for certain. It needs no index, so it may go anywhere.
+                    known = own.add(body)
+                    target = np.where(known, np.uint64(same & 0xFFFFFFFF) + first.astype(np.uint64) * np.uint64(0x9E3779B1), anchor)
                     windows = [None] * len(kept)
-                    for k in np.flatnonzero(may_contain(differ, anchor)).tolist():
-                        if (known := int(body[k])) not in sent_bodies:  # an equal territory of this task came with its windows
-                            sent_bodies.add(known)
-                            start = int(first[k]) + offset
-                            windows[k] = raw[start:start + int(n[k]) - 1 + length]
+                    for k in np.flatnonzero(may_contain(differ, anchor) & ~known).tolist():
+                        windows[k] = raw[int(first[k]):int(first[k]) + int(n[k]) - 1 + length]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor.astype(np.uint32).view(np.int32)), pa.array(body.view(np.int64)), batch[0].take(pa.array(np.full(len(kept), i))),
-                         pa.array((first + offset).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(windows, pa.binary())],
-                        ["anchor", "body", "doc", "at", "n", "windows"])
+                        [pa.array(target.astype(np.uint32).view(np.int32)), pa.array(body.view(np.int64), mask=known),
+                         batch[0].take(pa.array(np.full(len(kept), i))), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)),
+                         pa.array(windows, pa.binary())], ["target", "body", "doc", "at", "n", "windows"])
 
     kind = keyed.schema["doc"].dataType.simpleString()
-    in_order = (keyed.sortWithinPartitions("doc").mapInArrow(suffixes, f"anchor int, body long, doc {kind}, at int, n int, windows binary")
-                .repartition("anchor").sortWithinPartitions("doc", "at", F.col("windows").isNull())
+    in_order = (keyed.select("doc", "text", F.xxhash64("doc").alias("same")).sortWithinPartitions("doc")
+                .mapInArrow(suffixes, f"target int, body long, doc {kind}, at int, n int, windows binary")
+                .repartition("target").sortWithinPartitions("doc", "at", F.col("windows").isNull())
                 .select("body", "doc", "at", "n", "windows", F.xxhash64("doc", "at").alias("same")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole, single, last = SuffixFamily(), SuffixFamily(), None
         for batch in batches:
+            indexed = batch[0].is_valid()
+            yield batch.select([1, 2, 3]).filter(pc.invert(indexed))
+            batch = batch.filter(indexed)
             if not len(batch):
                 continue
             same = batch[5].to_numpy()
