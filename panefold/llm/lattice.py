@@ -1,9 +1,9 @@
 """Document log-probabilities from a subword lattice.
 
-The pieces of an existing vocabulary get probabilities from the corpus. A word's probability is the sum over all its
-segmentations into pieces, computed by a forward recursion in log space; no piece crosses a word boundary, so the
-log-probability of a text is the sum over its words and the end of the text. The recursion therefore runs once per
-distinct word, not once per document.
+The pieces of an existing vocabulary get probabilities from the corpus, and every training word is a piece of its own
+too. A word's probability is the sum over all its segmentations into pieces, computed by a forward recursion in log
+space; no piece crosses a word boundary, so the log-probability of a text is the sum over its words and the end of the
+text. The recursion therefore runs once per distinct word, not once per document.
 """
 
 from __future__ import annotations
@@ -133,15 +133,16 @@ def count_words(docs: DataFrame, text_col: str, trained_col: str) -> DataFrame:
             .agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")))
 
 
-def fit_pieces(words: DataFrame, ends: int, ranks: bytes, rounds: int = 3) -> tuple[list[bytes], np.ndarray, float]:
-    """Piece log-probabilities by expectation maximisation over all training words; also that of the end of a text.
+def fit_pieces(words: DataFrame, ranks: bytes, rounds: int = 3) -> tuple[list[bytes], np.ndarray]:
+    """Piece log-probabilities by expectation maximisation over all distinct training words.
 
-    The first round starts from the order of the vocabulary. A round sends one number per piece to the driver.
+    Pieces are there for words that training lacks, which resemble its distinct words more than its frequent ones. The
+    first round starts from the order of the vocabulary. A round sends one number per piece to the driver.
     """
     pieces = usable_pieces(ranks)
     rank = {base64.b64decode(line.split()[0]): i for i, line in enumerate(ranks.splitlines())}
     weight = np.array([1 / (rank.get(p, len(rank)) + 100) for p in pieces])
-    log_p, end = np.log(weight / weight.sum()), 0.0
+    log_p = np.log(weight / weight.sum())
     context = words.sparkSession.sparkContext
     for _ in range(rounds):
         sent = context.broadcast((pieces, log_p))
@@ -149,18 +150,17 @@ def fit_pieces(words: DataFrame, ends: int, ranks: bytes, rounds: int = 3) -> tu
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lattice, total = Lattice(*sent.value), np.zeros(len(sent.value[0]))
             for batch in batches:
-                total += lattice.scores(batch[0].to_pylist(), batch[1].to_numpy().astype(float))[1]
+                total += lattice.scores(batch[0].to_pylist(), np.ones(len(batch)))[1]
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["piece", "expected"])
 
-        found = (words.filter("trained > 0").select(F.col("word").cast("binary"), "trained")
+        found = (words.filter("trained > 0").select(F.col("word").cast("binary"))
                  .mapInArrow(expect, "piece int, expected double").groupBy("piece").agg(F.sum("expected")).collect())
         expected = np.full(len(pieces), 0.01)
         for piece, n in found:
             expected[piece] += n
-        everything = expected.sum() + ends + 0.01
-        log_p, end = np.log(expected / everything), float(np.log((ends + 0.01) / everything))
-    return pieces, log_p, end
+        log_p = np.log(expected / expected.sum())
+    return pieces, log_p
 
 
 def score_texts(docs: DataFrame, trained: str, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -176,16 +176,21 @@ def score_texts(docs: DataFrame, trained: str, ranks: bytes, id_col: str = "doc_
     docs = docs.withColumn(flag, F.coalesce(F.col(trained), F.lit(False)))
     words = stored(count_words(docs, text_col, flag), "words")
     ends = docs.filter(flag).count()
-    tokens, distinct = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
+    tokens, distinct, once = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0),
+                                       F.count_if(F.col("trained") == 1)).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
     context = docs.sparkSession.sparkContext
-    pieces, log_p, end = fit_pieces(words, ends, ranks)
-    sent = context.broadcast((pieces, log_p))
+    sent = context.broadcast(fit_pieces(words, ranks))
+    # Tokens seen once tell how often the next one is new, and so spelt from smaller pieces.
+    new = (once + 1) / (tokens + 2)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(*sent.value)
         for batch in batches:
-            found = lattice.scores(batch[0].cast(pa.binary()).to_pylist())[0] / _LOG10
+            spelt = lattice.scores(batch[0].cast(pa.binary()).to_pylist())[0] + np.log(new)
+            with np.errstate(divide="ignore"):  # a word without training count has no piece of its own
+                whole = np.log((1 - new) * batch[1].to_numpy() / max(1, tokens))
+            found = np.logaddexp(whole, spelt) / _LOG10
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["word", "trained", "total", "score"])
 
     base = F.log10((F.col("trained") + smoothing) / (tokens + smoothing * (distinct + 1)))
@@ -194,6 +199,7 @@ def score_texts(docs: DataFrame, trained: str, ranks: bytes, id_col: str = "doc_
     common = scored.orderBy(F.desc("total"), "word").limit(COMMON_WORDS).select("word", "known", "base", "score").toPandas()
     sent_common = context.broadcast(common)
     end_base = float(np.log10((ends + smoothing) / (tokens + smoothing * (distinct + 1))))
+    end = float(np.log10((1 - new) * (ends + smoothing) / (tokens + smoothing)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent_common.value
@@ -221,4 +227,4 @@ def score_texts(docs: DataFrame, trained: str, ranks: bytes, id_col: str = "doc_
     return parts.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (total("known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), (total("base") + end_base).alias("base_score"),
-        (total("score") + end / _LOG10).alias("score"))
+        (total("score") + end).alias("score"))
