@@ -1,8 +1,9 @@
 """Removal of repeated passages of several lines, cut at content-defined boundaries.
 
-Lines are hashed, and a hash rolling over each line and the one before it decides where a chunk ends. Boundaries
-depend on nearby lines only, so a passage is cut alike wherever it stands. A chunk of several lines that occurs more
-than once is kept at its first place and removed elsewhere, once its bytes were compared with the first.
+Lines are hashed, and a hash rolls over every two successive ones. A chunk begins and ends where the rolling hash
+changes between values that the corpus has already and values that are new. Boundaries therefore depend on nearby lines
+only, and a passage is found wherever it stands. It is kept at its first place and removed elsewhere, once its bytes
+were compared with the first.
 
 All of it is DataFrame expressions: text never leaves the JVM.
 """
@@ -12,61 +13,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panefold.llm.common import fresh_name
-from panefold.session import reuse
+from panefold.llm.common import WORD_PATTERN, fresh_name, stored
 
 
-def chunk_spans(lines: Column, mean_lines: int = 3) -> Column:
-    """Array of ``(start, n)``: zero-based first line and number of lines of each chunk.
+def line_windows(texts: DataFrame, alone_words: int) -> DataFrame:
+    """``(_doc, start, end, hash)`` for every two successive lines of ``(_doc, _text)`` and every long line.
 
-    A line ends a chunk if the hash of it and the line before is divisible by ``mean_lines``.
+    ``start`` and ``end`` are zero-based places of lines. Blank lines are passed over, and belong to the window that
+    spans them.
     """
-    rolling = F.transform(lines, lambda line, i: F.xxhash64(F.coalesce(F.get(lines, i - 1), F.lit("")), line))
-    last = F.size(lines) - 1
-    ends = F.filter(F.transform(rolling, lambda h, i: F.when((F.pmod(h, F.lit(mean_lines)) == 0) | (i == last), i)),
-                    lambda i: i.isNotNull())
-    return F.transform(ends, lambda end, k: F.struct(
-        (F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1).alias("start"),
-        (end - F.coalesce(F.get(ends, k - 1), F.lit(-1))).alias("n")))
-
-
-def _chunk(lines: Column, start: Column, n: Column) -> Column:
-    return F.array_join(F.slice(lines, start + 1, n), "\n")
+    lines = (texts.select("_doc", F.split("_text", "\n", -1).alias("lines"))
+             .select("_doc", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+                     F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull()).alias("full")))
+    long = F.filter("full", lambda i: F.regexp_count(F.get("lines", i), F.lit(WORD_PATTERN)) > alone_words)
+    spans = F.concat(F.transform("full", lambda i, k: F.struct(i.alias("start"), F.get("full", k + 1).alias("end"))),
+                     F.transform(long, lambda i: F.struct(i.alias("start"), i.alias("end"))))
+    return (lines.select("_doc", F.explode(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(
+        F.slice("hashes", s["start"] + 1, s["end"] - s["start"] + 1)).alias("hash")))).alias("window"))
+        .select("_doc", "window.*").filter("end is not null"))
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           mean_lines: int = 3) -> DataFrame:
-    """``docs`` with repeated chunks of two or more lines cut out of the text, and the number of lines cut.
+                           alone_words: int = 50) -> DataFrame:
+    """``docs`` without passages that occur earlier too, and the number of lines cut.
 
-    The first occurrence, by id and place, stays. Adds ``lines_removed`` (long), with an underscore in front if that
-    name is taken. Chunks of blank lines and single lines stay. A null text stays null, an empty one empty; rows that
-    are equal in id and text are treated as one document and come out alike; an empty table stays empty.
+    A passage is two or more successive lines, or one line of more than ``alone_words`` words. Its first occurrence, by
+    id and place, stays, but for lines that also belong to a later one in the same document; shorter lines that repeat
+    alone stay as well. Adds ``lines_removed`` (long), with an underscore
+    in front if that name is taken. A null text stays null, an empty one empty; rows that are equal in id and text are
+    treated as one document and come out alike; an empty table stays empty.
     """
     removed_name = fresh_name(docs, "lines_removed")
-    text = F.col("_text")
     keyed = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)],
                         F.col(text_col).alias("_text"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).alias("_doc"))
-    lines = F.split(text, "\n", -1)
-    spans = (keyed.select("_doc", lines.alias("lines"))
-             .select("_doc", "lines", F.explode(chunk_spans(F.col("lines"), mean_lines)).alias("span")).filter("span.n > 1")
-             .select("_doc", "span.start", "span.n", _chunk(F.col("lines"), F.col("span.start"), F.col("span.n")).alias("chunk"))
-             .filter(F.length(F.trim(F.translate("chunk", "\n\r\t", ""))) > 0)
-             .select("_doc", "start", "n", F.xxhash64("chunk").alias("hash")))
-    spans = reuse(spans.distinct())
-    firsts = (spans.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct("_doc", "start")).alias("first"))
-              .filter("copies > 1").select("hash", "first"))
-    marks = spans.join(firsts, "hash").select("_doc", F.struct("start", "n", "hash", (F.struct("_doc", "start") == F.col("first"))
-                                                               .alias("is_first")).alias("mark"))
-    marks = reuse(marks)
-    # Bytes are compared between each repeated chunk and the first of its hash.
-    of_doc = marks.groupBy("_doc").agg(F.collect_list("mark").alias("marks"))
-    texts = keyed.select("_doc", "_text").join(of_doc, "_doc").dropDuplicates(["_doc"])
-    chunks = (texts.select("_doc", lines.alias("lines"), F.explode("marks").alias("mark"))
-              .select("_doc", "mark.*", _chunk(F.col("lines"), F.col("mark.start"), F.col("mark.n")).alias("chunk")))
-    first_text = chunks.filter("is_first").select("hash", F.col("chunk").alias("first_chunk"))
+    windows = stored(line_windows(keyed, alone_words), "line_windows")
+    place = F.struct("_doc", "start")
+    # Written out, the side of one row per hash has a known size, and Spark can split a hash of very many windows.
+    firsts = stored(windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .filter("first <> last").select("hash", "first"), "first_windows")
+    marks = (windows.join(firsts, "hash").groupBy("_doc")
+             .agg(F.collect_list(F.struct("start", "end", "hash", (place == F.col("first")).alias("is_first"))).alias("marks")))
+    chunks = stored(keyed.select("_doc", F.split("_text", "\n", -1).alias("lines")).join(marks, "_doc")
+                    .select("_doc", "lines", F.explode("marks").alias("mark"))
+                    .select("_doc", "mark.*", F.array_join(F.slice("lines", F.col("mark.start") + 1, F.col("mark.end") - F.col("mark.start") + 1),
+                                                           "\n").alias("chunk")), "repeated_windows")
+    first_text = stored(chunks.filter("is_first").groupBy("hash").agg(F.min("chunk").alias("first_chunk")), "first_texts")
     equal = chunks.filter("not is_first").join(first_text, "hash").filter("chunk = first_chunk")
-    cuts = equal.groupBy("_doc").agg(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("n") - 1))).alias("cut"))
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("cut", i)), "\n")
-    done = keyed.join(cuts, "_doc", "left").withColumn("_kept", F.when(F.col("cut").isNull(), text).otherwise(kept))
-    return done.select(*[F.col("_kept" if c.lower() == text_col.lower() else f"c{i}").alias(c) for i, c in enumerate(docs.columns)],
-                       F.coalesce(F.size("cut"), F.lit(0)).cast("long").alias(removed_name))
+    cuts = equal.groupBy("_doc").agg(F.flatten(F.collect_set(F.sequence("start", "end"))).alias("cut"))
+    split = keyed.join(cuts, "_doc", "left").withColumn("_lines", F.when(F.col("cut").isNotNull(), F.split("_text", "\n", -1)))
+    left = split.withColumn("_left", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("cut")))
+    kept = F.coalesce(F.array_join(F.transform("_left", lambda i: F.get("_lines", i)), "\n"), F.col("_text"))
+    return left.select(*[(kept if c.lower() == text_col.lower() else F.col(f"c{i}")).alias(c) for i, c in enumerate(docs.columns)],
+                       F.coalesce(F.size("_lines") - F.size("_left"), F.lit(0)).cast("long").alias(removed_name))

@@ -34,12 +34,29 @@ def test_repeated_chunks_go_and_first_stays(table):
     rows = [(r.doc_id, r.text, r.lines_removed) for r in found.collect()]
     text = {i: t for i, t, _ in rows if t and i != 7}
     assert len(rows) == len(docs) and (2, None, 0) in rows and (3, "", 0) in rows and (4, "\n\n\n", 0) in rows
-    assert text[1] == docs[0][1] and len(text[2]) < len(docs[1][1]) - len(shared) / 2
-    assert set(text[2].split("\n")) <= set(docs[1][1].split("\n")) and set(prose(3, 40).split("\n")[:-1]) <= set(text[2].split("\n"))
+    assert text[1] == docs[0][1] and text[2] == prose(3, 40) + "\n" + prose(4, 20)
     assert [r for r in rows if r[0] == 7] == [(7, prose(7, 50), 0)] * 2
     assert line_chunks.remove_repeated_chunks(table([], SCHEMA)).count() == 0
 
 
+def test_line_chunks_match_brute_force(table):
+    long = " ".join("w" * 6)
+    rng = np.random.default_rng(3)
+    docs = [(i, "\n".join(rng.choice(["a", "b", "c c", "d", "", " ", long], rng.integers(0, 14)))) for i in range(60)]
+    seen, expected = set(), {}
+    for i, text in docs:
+        lines = text.split("\n")
+        full = [k for k, line in enumerate(lines) if line.strip()]
+        cut = set()
+        for a, b in sorted([*zip(full, full[1:]), *((k, k) for k in full if lines[k] == long)]):
+            passage = "\n".join(lines[a:b + 1])
+            cut |= set(range(a, b + 1)) if passage in seen else set()
+            seen.add(passage)
+        expected[i] = ("\n".join(line for k, line in enumerate(lines) if k not in cut), len(cut))
+    found = line_chunks.remove_repeated_chunks(table([(i, t, "s", "z") for i, t in docs], SCHEMA), alone_words=5)
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found.collect()} == expected
+
+
 def test_languages_are_told_apart(table):
     labelled = {lang: prose(k, 1500, lang).encode() for k, lang in enumerate(SYLLABLES)}
     docs = [(100 + i, prose(50 + i, 30 + i, lang), lang, None) for i, lang in enumerate(list(SYLLABLES) * 6)]
