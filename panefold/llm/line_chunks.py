@@ -53,7 +53,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     .filter("first <> last").select("hash", "first"), "first_windows")
     marks = (windows.join(firsts, "hash").groupBy("_doc")
              .agg(F.collect_list(F.struct("start", "end", "hash", (place == F.col("first")).alias("is_first"))).alias("marks")))
-    chunks = stored(keyed.select("_doc", F.split("_text", "\n", -1).alias("lines")).join(marks, "_doc")
+    chunks = stored(keyed.select("_doc", "_text").join(marks, "_doc").select("_doc", "marks", F.split("_text", "\n", -1).alias("lines"))
                     .select("_doc", "lines", F.explode("marks").alias("mark"))
                     .select("_doc", "mark.*", F.array_join(F.slice("lines", F.col("mark.start") + 1, F.col("mark.end") - F.col("mark.start") + 1),
                                                            "\n").alias("chunk")), "repeated_windows")
