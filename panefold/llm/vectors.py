@@ -27,7 +27,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _cells(vectors: DataFrame, pivots: dict[str, np.ndarray], reach: float) -> DataFrame:
+def _spread_out(points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Points beyond ``reach`` of all those kept before them, and the distances between the kept ones.
+
+    Cells of closer pivots would hold copies of the same vectors. Distances are norms of differences, as those taken
+    from dot products are lost to rounding between almost equal points.
+    """
+    apart = np.array([np.linalg.norm(points - point, axis=1) for point in points])
+    kept: list[int] = []
+    for i, row in enumerate(apart):
+        if not (row[kept] <= reach).any():
+            kept.append(i)
+    return points[kept], apart[np.ix_(kept, kept)]
+
+
+def _cells(vectors: DataFrame, pivots: dict[str, tuple[np.ndarray, np.ndarray]], reach: float) -> DataFrame:
     """Each vector once in its own cell, and once in every other cell within reach of the border."""
     sent = vectors.sparkSession.sparkContext.broadcast(pivots)
 
@@ -37,12 +51,13 @@ def _cells(vectors: DataFrame, pivots: dict[str, np.ndarray], reach: float) -> D
             for space in dict.fromkeys(spaces):
                 rows = np.flatnonzero(spaces == space)
                 part = batch.take(pa.array(rows))
-                x, p = _matrix(part.column("unit")), sent.value[space]
+                x, (p, apart) = _matrix(part.column("unit")), sent.value[space]
                 squares = 2 - 2 * x @ p.T
                 own = squares.argmin(1)
-                apart = np.sqrt(np.maximum(2 - 2 * p @ p.T, 1e-30))
-                # The distance to the border between two cells; a neighbour beyond it is at least as far.
-                near = squares - squares[np.arange(len(x)), own][:, None] <= 2 * reach * apart[own]
+                # The distance to the border between two cells; a neighbour beyond it is at least as far. The slack
+                # is more than the squares can lose to rounding.
+                slack = 1e-14 * (100 + x.shape[1])
+                near = squares - squares[np.arange(len(x)), own][:, None] <= 2 * reach * apart[own] + slack
                 near[np.arange(len(x)), own] = True
                 which, cell = np.nonzero(near)
                 out = part.take(pa.array(which))
@@ -120,8 +135,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     pivots: dict[str, list] = {}
     for space, unit in sample.select("space", "unit").collect():
         pivots.setdefault(space, []).append(unit)
-    pivots = {space: np.array(units) for space, units in pivots.items()}
-    cells = stored(_cells(distinct, pivots, float(np.sqrt(2 - 2 * threshold)) + 1e-9), "cells")
+    reach = float(np.sqrt(2 - 2 * threshold)) + 1e-9
+    cells = stored(_cells(distinct, {space: _spread_out(np.array(units), reach) for space, units in pivots.items()}, reach), "cells")
     # A cell of many blocks compares each block of its own vectors with each block of all.
     blocks = cells.groupBy("space", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")

@@ -32,3 +32,14 @@ def test_links_equal_brute_force(table, monkeypatch):
         found = vectors.near_vectors(data, cell_size=size).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
     assert vectors.near_vectors(data.limit(0)).count() == 0
+
+
+def test_almost_equal_vectors_keep_their_links(table):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=8)
+    # Rescaled copies, copies that differ in a late digit, and vectors about as far from them as links reach.
+    group = [centre * s for s in rng.uniform(0.1, 9, 60)] + [centre + 1e-9 * rng.normal(size=8) for _ in range(60)]
+    group += [centre + 0.15 * rng.normal(size=8) for _ in range(60)]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(group)]
+    found = vectors.near_vectors(table(rows, "vec_id long, embedding array<double>, label int"), cell_size=6).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == plain(rows, 0.98)
