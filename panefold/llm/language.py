@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panefold.llm.common import stored
+
 #: Documents are parsed in lanes of so many bytes, side by side; a lane adds a phrase at most.
 LANE = 512
 #: Letters keep their bytes, in lower case; digits and marks are one symbol and blanks another.
@@ -89,12 +91,21 @@ class CrossParser:
 
 
 def labelled_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", order_col: str = "doc_id",
-                   most_docs: int = 40, most_bytes: int = 30_000) -> dict[str, bytes]:
-    """A bounded sample of labelled text per language: ``most_docs`` documents of 200 to 4,000 characters, those with
-    the smallest hashed ids, cut off once ``most_bytes`` are reached. Rows without text or label are left out."""
-    first = Window.partitionBy("lang").orderBy("h", "text")
-    sample = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(order_col).alias("h"))
-              .filter("lang is not null and length(text) between 200 and 4000")
+                   most_docs: int = 1000, most_bytes: int = 30_000) -> dict[str, bytes]:
+    """A bounded sample of labelled text for every language that has any: ``most_bytes`` of at most ``most_docs``
+    documents, those with the smallest hashed ids. Documents of 200 to 4,000 characters come first; of longer ones, the
+    first 4,000 are taken. Rows without text or label are left out."""
+    rows = (docs.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, 4000).alias("text"), F.xxhash64(order_col).alias("h"),
+                        (~F.length(text_col).between(200, 4000)).alias("odd_size"))
+            .filter("lang is not null and length(text) > 0")
+            .withColumn("slice", F.floor(F.log2(F.col("h") / 2.0 ** 64 + (0.5 + 2.0 ** -50))).cast("int")))
+    # Slices double in width. Those that the sample needs follow from their sizes, so that few other texts move.
+    before = Window.partitionBy("lang").orderBy("odd_size", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    needed = stored(rows.groupBy("lang", "odd_size", "slice").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+                    .withColumn("before", F.coalesce(F.sum("bytes").over(before), F.lit(0)))
+                    .filter(F.col("before") < most_bytes).select("lang", "odd_size", "slice"), "sample_slices")
+    first = Window.partitionBy("lang").orderBy("odd_size", "h", "text")
+    sample = (rows.join(needed, ["lang", "odd_size", "slice"], "left_semi")
               .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= most_docs))
     texts: dict[str, bytes] = {}
     for lang, text in sample.orderBy("lang", "place").select("lang", "text").collect():

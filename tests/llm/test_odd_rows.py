@@ -66,6 +66,16 @@ def test_languages_are_told_apart(table):
     assert table(docs, SCHEMA).select(language.identify(F.col("text"), {}).alias("f")).filter("f.lang <> 'und'").count() == 0
 
 
+def test_languages_of_short_or_long_texts_are_learnt(table):
+    words = {"xa": 6, "yb": 1500, "zc": 120}
+    docs = table([(1000 * k + i, prose(1000 * k + i, words[lang], lang), lang, None) for k, lang in enumerate(words)
+                  for i in range(400 if lang == "xa" else 8)] + [(None, "", "none", None), (None, None, "none", None)], SCHEMA)
+    labelled = language.labelled_texts(docs, lang_col="source")
+    assert labelled.keys() == words.keys() and all(5000 < len(text) <= 30_000 for text in labelled.values())
+    found = docs.filter("text <> ''").select("source", language.identify(F.col("text"), labelled).alias("f"))
+    assert found.filter("source <> f.lang").count() == 0
+
+
 def test_automaton_parses_longest_matches():
     text = b"abracadabra"
     parser = language.CrossParser({"x": text})
