@@ -24,8 +24,6 @@ from panefold.session import reuse
 COMMON_WORDS = 100_000
 #: Words held by a counting task before it passes them on.
 HELD_WORDS = 500_000
-#: Bytes of the longest piece that is used.
-LONGEST = 12
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOG10 = np.log(10)
 
@@ -33,8 +31,8 @@ _LOG10 = np.log(10)
 def usable_pieces(ranks: bytes) -> list[bytes]:
     """Pieces of a rank file that lie within one word, with the blank before it or without; all single bytes."""
     pieces = [base64.b64decode(line.split()[0]) for line in ranks.splitlines()]
-    inner = [p for p in pieces if len(p) <= LONGEST and len(p.split()) == 1 and p.strip() == p.lstrip(b" ")
-             and p.count(b" ") <= 1 and p == p.lower()]
+    inner = [p for p in pieces if len(p.split()) == 1 and p.strip() == p.lstrip(b" ") and p.count(b" ") <= 1
+             and p == p.lower()]
     return sorted({*inner, *(bytes([c]) for c in range(256))})
 
 
@@ -43,6 +41,7 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes], log_p: np.ndarray):
         self.log_p = np.append(log_p, -np.inf)
+        self.lengths = sorted(set(map(len, pieces)))
         hashes = np.zeros(len(pieces), np.uint64)
         for i, piece in enumerate(pieces):
             h = 0
@@ -62,17 +61,18 @@ class Lattice:
     def _slot(hashes: np.ndarray, bits: int) -> np.ndarray:
         return ((hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9 + 2 * bits) >> np.uint64(64 - bits)).astype(np.int64)
 
-    def _pieces_at(self, words: np.ndarray) -> list[list[np.ndarray]]:
-        """For each length, the piece that starts at each byte of each word (bytes in rows, words in columns)."""
-        found, h = [], np.zeros(words.shape, np.uint64)
-        for n in range(min(LONGEST, len(words))):
-            rows = len(words) - n
-            h = h[:rows] * _BASE + words[n:] + np.uint64(1)
-            ids = np.full(h.shape, len(self.log_p) - 1, np.int32)
-            for bits, keys, table in self.tables:
-                slot = self._slot(h, bits)
-                ids = np.where(keys[slot] == h, table[slot], ids)
-            found.append(ids)
+    def _pieces_at(self, words: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the piece that starts at each byte of each word (bytes in rows, words in columns), and
+        whether any word has one at that byte."""
+        found, h, none = [], np.zeros(words.shape, np.uint64), len(self.log_p) - 1
+        for n in range(1, min(self.lengths[-1], len(words)) + 1):
+            h = h[:len(words) - n + 1] * _BASE + words[n - 1:] + np.uint64(1)
+            if n in self.lengths:
+                ids = np.full(h.shape, none, np.int32)
+                for bits, keys, table in self.tables:
+                    slot = self._slot(h, bits)
+                    ids = np.where(keys[slot] == h, table[slot], ids)
+                found.append((n, ids, (ids != none).any(1)))
         return found
 
     def scores(self, words: list[bytes], counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -82,16 +82,15 @@ class Lattice:
         order = np.argsort(lengths, kind="stable")
         for size in np.unique(lengths):
             rows = order[np.searchsorted(lengths[order], size):np.searchsorted(lengths[order], size, "right")]
-            step = max(1, 400_000 // int(size + 1))
+            step = max(1, 4_800_000 // (int(size + 1) * max(12, len(self.lengths))))
             for at in range(0, len(rows), step):
                 part = rows[at:at + step]
                 text = np.frombuffer(b"".join(b" " + words[i] for i in part), np.uint8).reshape(len(part), -1).T.astype(np.uint64)
-                ids = self._pieces_at(text)
-                n, weight = len(text), [self.log_p[i] for i in ids]
+                n, steps = len(text), [(k, ids, self.log_p[ids], some) for k, ids, some in self._pieces_at(text) if some.any()]
                 ahead = np.full((n + 1, len(part)), -np.inf)
                 ahead[0] = 0
                 for end in range(1, n + 1):
-                    ways = np.array([ahead[end - k - 1] + weight[k][end - k - 1] for k in range(min(len(ids), end))])
+                    ways = np.array([ahead[end - k] + w[end - k] for k, _, w, some in steps if k <= end and some[end - k]])
                     top = ways.max(0)
                     ahead[end] = top + np.log(np.exp(ways - top).sum(0))
                 out[part] = ahead[n]
@@ -99,12 +98,12 @@ class Lattice:
                     back = np.full((n + 1, len(part)), -np.inf)
                     back[n] = 0
                     for start in range(n - 1, -1, -1):
-                        ways = np.array([back[start + k + 1] + weight[k][start] for k in range(min(len(ids), n - start))])
+                        ways = np.array([back[start + k] + w[start] for k, _, w, some in steps if k <= n - start and some[start]])
                         top = ways.max(0)
                         back[start] = top + np.log(np.exp(ways - top).sum(0))
-                    for k, (i, w) in enumerate(zip(ids, weight)):
-                        share = np.exp(ahead[:n - k] + w + back[k + 1:] - ahead[n]) * counts[part]
-                        expected += np.bincount(i.ravel(), share.ravel(), len(expected))
+                    for k, ids, w, _ in steps:
+                        share = np.exp(ahead[:n - k + 1] + w + back[k:] - ahead[n]) * counts[part]
+                        expected += np.bincount(ids.ravel(), share.ravel(), len(expected))
         return out, expected[:-1]
 
 

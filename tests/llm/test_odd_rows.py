@@ -1,5 +1,6 @@
 """Mixing, line chunks, language, quality, chat and likelihoods: small cases with nulls, ties and empty tables."""
 
+import base64
 import os
 
 import numpy as np
@@ -126,6 +127,15 @@ def test_word_scores_sum_over_all_segmentations():
     assert np.isclose(sum(e * len(p) for e, p in zip(expected, pieces)), sum(len(w) + 1 for w in words))
 
 
+def test_long_pieces_are_ways_to_spell_a_word():
+    ranks = b"\n".join(base64.b64encode(p) + b" %d" % i for i, p in enumerate([b"al", b" international"]))
+    pieces = lattice.usable_pieces(ranks)
+    p = 1 / len(pieces)
+    found, expected = lattice.Lattice(pieces, np.full(len(pieces), np.log(p))).scores([b"internationals"], np.ones(1))
+    assert np.isclose(found[0], np.log(p ** 2 + p ** 14 + p ** 15))
+    assert np.isclose(expected[pieces.index(b" international")], 1)
+
+
 def test_likelihoods_match_counts(table, ranks, monkeypatch):
     monkeypatch.setattr(lattice, "COMMON_WORDS", 3)  # most words take the joined way
     docs = [(1, "A b b", True), (2, "b c", True), (3, "a d d", False), (4, None, None), (4, "", True)]
