@@ -119,6 +119,16 @@ def link_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
     return connected_components(more.union(stars.select("node", "component")))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """``(id, text_hash, bits, component_id)`` for every row."""
+    prints = reuse(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                               fingerprint(F.col(text_col), shingle_words).alias("bits")))
+    nodes = prints.groupBy("bits").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    groups = link_fingerprints(nodes.filter("node is not null"), max_distance)
+    component = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(component, "bits")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                     max_distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are connected by steps of at most ``max_distance`` differing bits.
@@ -128,20 +138,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the group of their fingerprint and get a null ``component_id`` only if no row of that fingerprint has an id. An
     empty table gives an empty result, and further columns of ``docs`` are ignored.
     """
-    prints = reuse(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("bits")))
-    nodes = prints.groupBy("bits").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    groups = link_fingerprints(nodes.filter("node is not null"), max_distance)
-    component = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(component, "bits").select(F.col("id").alias(id_col), F.col("bits").alias("fingerprint"),
-                                                 "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_distance).select(
+        F.col("id").alias(id_col), F.col("bits").alias("fingerprint"), "component_id")
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                   max_distance: int = 4) -> DataFrame:
     """``docs`` with one document of every near-duplicate group: the one of the smallest id.
 
-    Rows that repeat this id stay together. Rows without an id are kept, as nothing tells them apart.
+    Rows of the group that repeat this id stay together; other texts of the same id belong to their own groups. Rows
+    without an id are kept, as nothing tells them apart.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    groups = _grouped(docs, id_col, text_col, shingle_words, max_distance).filter("id <> component_id")
+    dropped = groups.select(F.struct("id", F.col("text_hash").alias("h")).alias("_dropped")).distinct()
+    return docs.join(dropped, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")) == F.col("_dropped"), "left_anti")

@@ -72,6 +72,12 @@ def test_one_of_each_group_stays(table):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_another_text_of_a_dropped_id_stays(table):
+    a, b = prose(3, 50), prose(4, 50)
+    kept = simhash.keep_one_each(table([(1, a), (5, a), (5, b), (8, b)], "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, a), (5, b)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(300, 500)] + [(450, 3), (9, 9), (None, 4)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
