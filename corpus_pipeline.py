@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panefold.llm import decontaminate, line_chunks, mixing, quality, simhash
-from panefold.llm.common import read, stored
+from panefold.llm.common import fresh_name, read, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: documents that it takes, with how often it repeats them."""
     mixed = mixing.mix(docs, weights=(5, 2, 1), share=1.5, most=2.0, quality=mixing.letter_share(F.col("text")))
-    return mixed.filter("repeats > 0")
+    return mixed.filter(F.col(fresh_name(docs, "repeats")) > 0)
 
 
 STAGES = [

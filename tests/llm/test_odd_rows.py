@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panefold.llm import chat, language, lattice, line_chunks, mixing, quality
 
 from .words import SYLLABLES, prose
@@ -27,6 +28,13 @@ def test_mix_meets_targets(table):
     assert mixing.mix(docs.limit(0), (5, 2, 1)).count() == 0
 
 
+def test_mix_stage_reads_its_own_repeats(spark, table):
+    docs = table([(i, prose(i, 20), "abc"[i % 3], "x") for i in range(300)], SCHEMA)
+    ids = lambda data: sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, data, "").select("doc_id").collect())
+    taken = ids(docs)
+    assert 0 < len(taken) < 300 and ids(docs.withColumn("repeats", F.col("doc_id") % 2)) == taken
+
+
 def test_repeated_chunks_go_and_first_stays(table):
     shared = prose(1, 180)
     docs = [(1, prose(2, 40) + "\n" + shared), (2, prose(3, 40) + "\n" + shared + "\n" + prose(4, 20)), (2, None), (3, ""), (4, "\n\n\n"),
