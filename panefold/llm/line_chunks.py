@@ -1,9 +1,8 @@
-"""Removal of repeated passages of several lines, cut at content-defined boundaries.
+"""Removal of repeated passages of several lines, found by their pairs of successive lines.
 
-Lines are hashed, and a hash rolls over every two successive ones. A chunk begins and ends where the rolling hash
-changes between values that the corpus has already and values that are new. Boundaries therefore depend on nearby lines
-only, and a passage is found wherever it stands. It is kept at its first place and removed elsewhere, once its bytes
-were compared with the first.
+Every two successive lines are hashed together, and so is every long line alone; equal hashes meet in a join. No chunk
+boundaries are chosen, so a passage is found wherever it stands. It is kept at its first place and removed elsewhere,
+once its bytes were compared with the first.
 
 All of it is DataFrame expressions: text never leaves the JVM.
 """
