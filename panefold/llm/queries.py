@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panefold.llm import decontaminate, language, lattice, line_chunks, mixing, quality, simhash, suffix_index, vectors
 from panefold.llm.chat import format_conversations, load_ranks, read_codec
 from panefold.llm.common import in_part, read
+from panefold.llm.word_bpe import BpeColumns
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +92,13 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of several lines that an earlier document, or an earlier place, has already."""
     return line_chunks.remove_repeated_chunks(read(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    bpe = BpeColumns(spark)
+    ids = read(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    joined = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
+                      F.sha2(bpe.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
