@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panefold.llm import decontaminate, language, lattice, line_chunks, mixing, quality, simhash, suffix_index, vectors
 from panefold.llm.chat import format_conversations, load_ranks, read_codec
 from panefold.llm.common import in_part, read
+from panefold.llm.prefix_trie import prefix_trie
 from panefold.llm.word_bpe import BpeColumns
 
 
@@ -102,3 +105,35 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
                       F.sha2(bpe.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def conversation_openings(conversations: DataFrame) -> DataFrame:
+    """The trie of the conversations' shared openings, with a digest of the conversations that end at each node."""
+    nodes, ends = prefix_trie(conversations)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come sorted, so that a node's conversations are hashed as they pass, however many there are.
+        node, running = None, None
+        for batch in batches:
+            done = []
+            for conv_id, depth, ended in zip(*[column.to_pylist() for column in batch.columns]):
+                if node != (conv_id, depth):
+                    if node:
+                        done.append((*node, running.hexdigest()))
+                    node, running = (conv_id, depth), hashlib.sha256(str(ended).encode())
+                else:
+                    running.update(f",{ended}".encode())
+            yield _digest_rows(done)
+        if node:
+            yield _digest_rows([(*node, running.hexdigest())])
+
+    ended = (ends.select("conv_id", "depth", "ended").repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "ended")
+             .mapInArrow(digests, "conv_id long, depth long, ends_sha256 string"))
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(ended, ["conv_id", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", nobody))
+
+
+def _digest_rows(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[], [], []]
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string())],
+                                      ["conv_id", "depth", "ends_sha256"])

@@ -1,19 +1,24 @@
 """Byte-pair encoding of whole texts and back, for vocabularies whose words end in a suffix.
 
-A text is normalized and split into words; each distinct word of a part of the batch is merged once. The symbols of all
-those words lie in one flat array. In a round, every word merges all places of its lowest-ranked pair; ranks are found
-by binary search over the sorted keys of all pairs. Words leave the array once nothing in them can merge.
+A text is normalized and split at white space, and distinct pieces into words; each distinct word of a part of the batch
+is merged once. The symbols of all those words lie in one flat array. In a round, every word merges all places of its
+lowest-ranked pair; ranks are found by binary search over the sorted keys of all pairs. Words leave the array once
+nothing in them can merge.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+import re
 import unicodedata
+from collections import defaultdict
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,9 +31,9 @@ NEVER = np.iinfo(np.int32).max
 #: Words of more bytes are merged one at a time, so that their rounds don't pass over every symbol.
 LONG_WORD = 2048
 #: Characters that are split at once; longer texts are a part of their own.
-PART = 4_000_000
-#: All Unicode versions agree which characters up to this one are letters and digits.
-SETTLED = regex.compile("[^\x00-՗]")
+PART = 12_000_000
+#: All others are white space, letters, digits or none of these in every Unicode version and library.
+UNSETTLED = re.compile(r"[^\x00-\x1b\x20-\u0557]")
 
 
 class WordBpe:
@@ -42,7 +47,7 @@ class WordBpe:
         self.added = added
         self.find_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.words, self.split = regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
+        self.words, self.split = regex.compile(f"{pattern}|\n"), Split(Regex(pattern), "removed", invert=True)
         self.tokens = np.full(max([*ids.values(), *added.values()]) + 1, "", object)
         for token, i in [*ids.items(), *added.items()]:
             self.tokens[i] = token
@@ -68,24 +73,25 @@ class WordBpe:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], NEVER)
 
-    def words_of(self, text: str) -> list[str | int]:
-        """Words of a text in order; an added token that the text spells out is its id."""
-        if not self.added:
-            return self._plain_words(text)
-        parts = self.find_added.split(text)
-        found: list[str | int] = []
-        for k, part in enumerate(parts):
-            found += [self.added[part]] if k % 2 else self._plain_words(part)
+    def pieces_of(self, text: str) -> list[str | int | tuple[str, ...]]:
+        """A text in pieces: strings without white space, ids of added tokens that it spells out, or single words."""
+        if not any(token in text for token in self.added):
+            return self._plain_pieces(text)
+        found: list[str | int | tuple[str, ...]] = []
+        for k, part in enumerate(self.find_added.split(text)):
+            found += [self.added[part]] if k % 2 else self._plain_pieces(part)
         return found
 
-    def _plain_words(self, text: str) -> list[str]:
-        if SETTLED.search(text):  # as the vocabulary's own rules class these characters
-            return [word for word, _ in self.split.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
+    def _plain_pieces(self, text: str) -> list[str] | list[tuple[str, ...]]:
+        if UNSETTLED.search(text):  # as the vocabulary's own rules class these characters
+            return [(word,) for word, _ in self.split.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
         # Lower case character by character: a final sigma is no exception.
-        return self.words.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split()
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and where each word starts in it (its length last)."""
+        if not words:
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
         raw = np.frombuffer(("\n".join(words) + "\n").encode(), np.uint8)  # no word holds a line end
         stops = np.flatnonzero(raw == 10)
         sizes = np.diff(stops, prepend=-1) - 1
@@ -100,10 +106,12 @@ class WordBpe:
             whole_symbols.append(ids)
         short = sizes[word] <= LONG_WORD
         word, symbol = word[short], symbol[short]
+        rank, stale = np.full(len(word), NEVER, np.int32), np.arange(len(word))
         while len(word):
-            rank = np.full(len(word), NEVER, np.int32)
-            same = np.flatnonzero(word[1:] == word[:-1])
-            rank[same] = self.rank(symbol[same], symbol[same + 1])
+            rank[stale] = NEVER
+            stale = stale[stale + 1 < len(word)]
+            stale = stale[word[stale] == word[stale + 1]]
+            rank[stale] = self.rank(symbol[stale], symbol[stale + 1])
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(word)))
             done = best == NEVER
@@ -111,8 +119,10 @@ class WordBpe:
             whole_symbols.append(symbol[done])
             at = _every_second(np.flatnonzero((rank == best) & ~done))
             symbol[at] = self.merged[rank[at]]
+            changed = np.zeros(len(word), bool)
+            changed[at] = changed[np.maximum(at - 1, 0)] = True
             done[at + 1] = True
-            word, symbol = word[~done], symbol[~done]
+            word, symbol, rank, stale = word[~done], symbol[~done], rank[~done], np.flatnonzero(changed[~done])
         word, symbol = np.concatenate([*whole_words, word]), np.concatenate([*whole_symbols, symbol])
         counts = np.bincount(word, minlength=len(words))
         return symbol[np.argsort(word, kind="stable")], np.concatenate(([0], np.cumsum(counts)))
@@ -160,23 +170,37 @@ class WordBpe:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text starts in it (its length last)."""
-        index: dict[str | int, int] = {}
-        codes, counts = [], []
-        for text in texts:
-            found = [index.setdefault(word, len(index)) for word in self.words_of(text or "")]
-            codes.append(np.array(found, np.int32))
-            counts.append(len(found))
-        if not index:
-            return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-        ids, starts = self.merge([word if isinstance(word, str) else "x" for word in index])
-        for word, k in index.items():
-            if not isinstance(word, str):
+        pieces, words = _numbering(), _numbering()
+        of_text = [list(map(pieces.__getitem__, self.pieces_of(text or ""))) for text in texts]
+        # All pieces are split into words at once, with a line end after each.
+        line_end, lines = words["\n"], "".join(f"{piece}\n" if isinstance(piece, str) else "\n" for piece in pieces)
+        code = np.array(list(map(words.__getitem__, self.words.findall(lines))), np.int64)
+        ends = np.flatnonzero(code == line_end)
+        counts, starts = np.diff(ends, prepend=-1) - 1, ends - np.arange(len(ends))
+        whole = {k: words[piece] for k, piece in enumerate(pieces) if not isinstance(piece, str)}
+        counts[list(whole)] = 1
+        code = np.insert(code[code != line_end], starts[list(whole)], list(whole.values()))
+        ids, starts = self.merge([word[0] if isinstance(word, tuple) else "x" if word == "\n" or isinstance(word, int) else word
+                                  for word in words])
+        for word, k in words.items():
+            if isinstance(word, int):
                 ids[starts[k]] = word
-        code = np.concatenate(codes)
-        sizes = (starts[1:] - starts[:-1])[code]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        places = np.repeat(starts[code] - ends[:-1], sizes) + np.arange(ends[-1])
-        return ids[places], ends[np.concatenate(([0], np.cumsum(counts)))]
+        ids, starts = _joined(ids, starts, code, counts)
+        counts = np.fromiter(map(len, of_text), np.int64, len(of_text))
+        return _joined(ids, starts, np.fromiter(chain.from_iterable(of_text), np.int64, int(counts.sum())), counts)
+
+
+def _numbering() -> defaultdict:
+    """Numbers keys in the order in which they are first looked up."""
+    return defaultdict(count().__next__)
+
+
+def _joined(ids: np.ndarray, starts: np.ndarray, code: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each of ``code`` in order, and where each group of ``counts`` of them starts."""
+    sizes = (starts[1:] - starts[:-1])[code]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    places = np.repeat(starts[code] - ends[:-1], sizes) + np.arange(ends[-1])
+    return ids[places], ends[np.concatenate(([0], np.cumsum(counts)))]
 
 
 def _every_second(places: np.ndarray) -> np.ndarray:
@@ -227,8 +251,9 @@ class BpeColumns:
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            tokens = _codec(sent.value).tokens
-            return pa.array([None if i is None else " ".join(tokens[i.values.to_numpy()]) for i in ids], pa.string())
+            tokens = pa.array(_codec(sent.value).tokens, pa.string())
+            words = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
+            return pc.if_else(ids.is_null(), None, pc.binary_join(words, " "))
 
         self._encode, self._decode = encode, decode
 
