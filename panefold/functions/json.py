@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -28,14 +28,30 @@ def path(field: str) -> str:
     return "$['" + field.replace("'", "\\'") + "']"
 
 
+def _framed(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+
+
+def _unframed(framed: Column) -> Column:
+    return F.when(F.try_variant_get(framed, "$[1]", "string") == _MARKER, F.variant_get(framed, "$[0]", "variant"))
+
+
 def parse(text: Column) -> Column:
     """Parse JSON text into a variant; null when the text is not JSON, or JSON followed by something else.
 
     Spark's parser stops after the first value. Inside an array that closes with a marker, anything between the
     value and the marker is an error or moves the marker from its place.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
-    return F.when(F.try_variant_get(framed, "$[1]", "string") == _MARKER, F.variant_get(framed, "$[0]", "variant"))
+    return _unframed(_framed(text))
+
+
+def with_parsed(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Add the parsed ``value`` as column ``name``, parsing each text once.
+
+    The column comes out of a generator, so that Catalyst does not copy the parser call into every expression that
+    reads a field.
+    """
+    return df.select("*", F.explode(F.transform(F.array(_framed(F.col(value))), _unframed)).alias(name))
 
 
 def is_object(text: Column, doc: Column) -> Column:

@@ -46,7 +46,7 @@ def topic_matches(topic: Column, base: str) -> Column:
 def parse_people(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add ``status``, ``reason`` and the typed person fields to each message."""
     doc = "_doc"
-    d = messages.withColumn(doc, J.parse(F.col(value)))
+    d = J.with_parsed(messages, value, doc)
     types = {f: J.field_type(F.col(doc), f) for f in ("name", "age", "sex", "className", "money", "ts")}
     d = d.select("*", *[t.alias(f"_t_{f}") for f, t in types.items()])
     v = F.col(value)

@@ -17,7 +17,7 @@ from panefold.functions.labels import lag_label
 from panefold.functions.timefns import floor_to, from_epoch_days, utc_date
 from panefold.operators import changes as ops
 from panefold.operators.records import arrival_bucket
-from panefold.session import reuse
+from panefold.session import reuse, run_folder
 from panefold.sources import changes as src
 from panefold.sources.tables import MESSAGE_KEYS, distinct_messages, read_table
 
@@ -41,17 +41,28 @@ def mysql_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_mysql(read_table(spark, data_dir, "mysql_changes"))
 
 
+# Text of an envelope that did not parse; null in the rows of all others.
+BAD = "bad_envelope"
+
+
+def _bad_text():
+    return F.when(F.col("env").isNull(), F.col("value")).otherwise(F.col(f"env.{src.CORRUPT}")).alias(BAD)
+
+
 def _parsed_only(flat: DataFrame) -> DataFrame:
-    # De-duplicate first, then drop envelopes that did not parse: a filter on an
-    # aggregate's output is not pushed into the scan, so envelopes parse once.
-    return distinct_messages(flat).filter(F.col("_bad").isNull()).drop("_bad")
+    return flat.filter(F.col(BAD).isNull()).drop(BAD)
 
 
 def flatten_mysql(messages: DataFrame) -> DataFrame:
-    """Parse and flatten MySQL change messages (batch or stream), one per coordinate."""
+    """Parse and flatten MySQL change messages (batch or stream), one per coordinate; those that don't parse are left out."""
+    return _parsed_only(flatten_mysql_all(messages))
+
+
+def flatten_mysql_all(messages: DataFrame) -> DataFrame:
+    """As :func:`flatten_mysql`, with a row of nulls and its text in ``BAD`` for an envelope that does not parse."""
     parsed = src.parse_envelopes(messages, src.MYSQL_ENVELOPE)
     flat = parsed.select(
-        F.col(f"env.{src.CORRUPT}").alias("_bad"),
+        _bad_text(),
         *MESSAGE_KEYS,
         F.col("env.source.connector").alias("connector"),
         F.col("env.source.name").alias("server"),
@@ -70,14 +81,20 @@ def flatten_mysql(messages: DataFrame) -> DataFrame:
         F.col("env.ts_ms").alias("capture_ms"),
         F.col("env.transaction.id").alias("transaction_id"),
         ops.snapshot_last(F.col("env.op")).alias("snap"))
-    return _parsed_only(flat)
+    # Copies go before the filter on BAD: on an aggregate's output it is not pushed into the scan, so envelopes parse once.
+    return distinct_messages(flat)
 
 
 def oracle_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed Oracle change envelopes, one per message, flattened."""
-    parsed = src.parse_envelopes(read_table(spark, data_dir, "oracle_changes"), src.ORACLE_ENVELOPE)
+    return _parsed_only(flatten_oracle_all(read_table(spark, data_dir, "oracle_changes")))
+
+
+def flatten_oracle_all(messages: DataFrame) -> DataFrame:
+    """Oracle change messages as :func:`flatten_mysql_all` has the MySQL ones."""
+    parsed = src.parse_envelopes(messages, src.ORACLE_ENVELOPE)
     flat = parsed.select(
-        F.col(f"env.{src.CORRUPT}").alias("_bad"),
+        _bad_text(),
         *MESSAGE_KEYS,
         F.col("env.source.connector").alias("connector"),
         F.col("env.source.name").alias("server"),
@@ -95,7 +112,7 @@ def oracle_flat(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("env.source.ts_ms").alias("commit_ms"),
         F.col("env.ts_ms").alias("capture_ms"),
         ops.snapshot_last(F.col("env.op")).alias("snap"))
-    return _parsed_only(flat)
+    return distinct_messages(flat)
 
 
 def _campus_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,16 +195,27 @@ def change_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- unwrap and select
 
-def change_envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every envelope of both logs as flat fields (unparseable ones are quarantined)."""
-    my = mysql_flat(spark, data_dir).select(
+def unwrap_envelopes(mysql: DataFrame, oracle: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the envelopes of both logs as one table of flat fields; returns its rows and its quarantine.
+
+    Both are read from the same table, so each envelope is parsed once and lands on one side.
+    """
+    my = flatten_mysql_all(mysql).select(
         *MESSAGE_KEYS, "connector", "server", "db", F.lit(None).cast("string").alias("schema"), "table_name",
-        "op", "row_id", "file", "pos", "row", F.lit(None).cast("bigint").alias("scn"), "commit_ms", "capture_ms")
-    ora = oracle_flat(spark, data_dir).select(
+        "op", "row_id", "file", "pos", "row", F.lit(None).cast("bigint").alias("scn"), "commit_ms", "capture_ms", BAD)
+    ora = flatten_oracle_all(oracle).select(
         *MESSAGE_KEYS, "connector", "server", "db", "schema", "table_name", "op", "row_id",
         F.lit(None).cast("string").alias("file"), F.lit(None).cast("bigint").alias("pos"),
-        F.lit(None).cast("int").alias("row"), "scn", "commit_ms", "capture_ms")
-    return my.unionByName(ora)
+        F.lit(None).cast("int").alias("row"), "scn", "commit_ms", "capture_ms", BAD)
+    my.unionByName(ora).write.parquet(out_dir)
+    both = mysql.sparkSession.read.parquet(out_dir)
+    return _parsed_only(both), both.filter(F.col(BAD).isNotNull()).select(*MESSAGE_KEYS, BAD)
+
+
+def change_envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every envelope of both logs as flat fields; unparseable ones stay in the quarantine of the written table."""
+    logs = [read_table(spark, data_dir, name) for name in ("mysql_changes", "oracle_changes")]
+    return unwrap_envelopes(*logs, run_folder(spark, "unwrapped_changes"))[0]
 
 
 CHANGE_ENVELOPE_UNWRAP_SQL = f"""

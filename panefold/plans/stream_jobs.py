@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panefold.operators.records import ARRIVAL_ORDER, MAIN_TOPIC, main_people
-from panefold.plans.changes import flatten_mysql
+from panefold.plans.changes import BAD, flatten_mysql, flatten_mysql_all
 from panefold.session import run_folder
 from panefold.sources.state_snapshot import read_keyed_state
 from panefold.sources.tables import MESSAGE_KEYS
@@ -95,11 +95,20 @@ def state_snapshot_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def mysql_change_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the changes of campus.student to a table as they are captured, and return the table."""
     run = run_folder(spark, "change_capture")
-    changes = flatten_mysql(stored_stream(spark, data_dir, "mysql_changes"))
-    students = changes.filter((F.col("db") == "campus") & (F.col("table_name") == "student") & F.col("op").isin("r", "c", "u", "d"))
+    return capture_students(stored_stream(spark, data_dir, "mysql_changes"), f"{run}/out", f"{run}/checkpoint")[0]
+
+
+def capture_students(messages: DataFrame, out_dir: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Capture the changes of campus.student from a stream of envelopes; returns the table and its quarantine, which
+    holds the envelopes that did not parse with their coordinates."""
+    changes = flatten_mysql_all(messages)
+    students = changes.filter(F.col(BAD).isNotNull() | (F.col("db") == "campus") & (F.col("table_name") == "student")
+                              & F.col("op").isin("r", "c", "u", "d"))
     columns = ["server", "op", "s_id", "s_name", "s_birth", "s_sex", "file", "pos", "row", "commit_ms", "capture_ms"]
-    jobs.run_to_end(jobs.change_capture(students.select(*columns), f"{run}/out", f"{run}/checkpoint"))
-    return sinks.read_committed(spark, f"{run}/out", students.select(*columns).schema).select(*columns)
+    written = students.select(*columns, *MESSAGE_KEYS, BAD)
+    jobs.run_to_end(jobs.change_capture(written, out_dir, checkpoint))
+    table = sinks.read_committed(messages.sparkSession, out_dir, written.schema)
+    return table.filter(F.col(BAD).isNull()).select(*columns), table.filter(F.col(BAD).isNotNull()).select(*MESSAGE_KEYS, BAD)
 
 
 def student_mirror_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:

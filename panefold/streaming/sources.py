@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panefold.sources.tables import accept_repeated_keys
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Settings that a stream's query takes over when it starts: its state lies on disk, so that it may outgrow memory."""
+    accept_repeated_keys(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
 
 def stored_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the stored table ``<data_dir>/<name>.parquet``, a file or a folder of part files, and part files that
     arrive later; progress is kept in the query checkpoint."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    accept_repeated_keys(spark)
+    prepare(spark)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -26,6 +34,7 @@ def stored_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_t
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files of a folder in the order they appear."""
+    prepare(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -41,6 +50,7 @@ def kafka_stream(spark: SparkSession, brokers: str, *, topics: str | None = None
     resumed from the query checkpoint on restart, so ``starting_offsets``
     only applies to the first run. Needs the Kafka connector on the classpath.
     """
+    prepare(spark)
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers) \
         .option("startingOffsets", starting_offsets)
     if pattern:
