@@ -9,14 +9,18 @@ row. Output order is free.
 from __future__ import annotations
 
 import asyncio
-from collections.abc import Awaitable, Callable, Iterator
+from collections.abc import Awaitable, Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain, groupby
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panefold.functions.timefns import floor_to
+
 AsyncCall = Callable[[dict], Awaitable[dict]]
 
 
@@ -95,9 +99,6 @@ def window_process(df: DataFrame, keys: list[str], size_ms: int, order: list[str
     The group key handed to ``fn`` ends with the pane's ``window_start``; a
     pane holds one key's rows of one window, so its size is bounded by time.
     """
-    from panefold.functions.timefns import floor_to
-    from pyspark.sql import functions as F
-
     panes = df.withColumn("window_start", floor_to(F.col(ts), size_ms))
     return keyed_process(panes, [*keys, "window_start"], order, fn, schema)
 
@@ -106,9 +107,6 @@ def pane_aggregate(df: DataFrame, keys: list[str], size_ms: int, aggregates: lis
     """Aggregate each pane with column aggregates: built-in ones, or grouped-aggregate
     ``pandas_udf`` ones (see :func:`grouped_udaf`); Spark runs the two kinds in
     separate aggregations, so pass one kind per call."""
-    from panefold.functions.timefns import floor_to
-    from pyspark.sql import functions as F
-
     return df.withColumn("window_start", floor_to(F.col(ts), size_ms)).groupBy(*keys, "window_start").agg(*aggregates)
 
 
@@ -120,3 +118,46 @@ def grouped_udaf(fn: Callable[[pd.Series], object], return_type: str):
         return fn(values)
 
     return pandas_udf(aggregate, return_type)
+
+
+# ---------------------------------------------------------------- whole panes of any size
+
+@dataclass(frozen=True)
+class Pane:
+    """A key's window: its key, its bounds in ms and its number of records."""
+
+    key: tuple
+    start: int
+    end: int
+    n_rows: int
+
+
+def each_pane(df: DataFrame, keys: list[str], size_ms: int, order: list[str],
+              fn: Callable[[Pane, Iterator[dict]], Iterable[dict]], schema: StructType | str, ts: str = "ts_ms") -> DataFrame:
+    """Call ``fn`` once per pane with all of its records, in ``order``; it returns any number of rows.
+
+    The records are an iterator over rows that Spark has sorted, and their number is known beforehand, so a pane may be
+    larger than memory. A pane is read by one task.
+    """
+    panes = df.withColumn("_start", floor_to(F.col(ts), size_ms))
+    place = [*keys, "_start"]
+    pane = F.struct(*place).alias("_pane")  # compares null keys as equal
+    sizes = panes.groupBy(pane).agg(F.count(F.lit(1)).alias("_n"))
+    rows = panes.withColumn("_pane", pane).join(sizes, "_pane")
+    out = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = chain.from_iterable(batch.to_pylist() for batch in batches)
+        held = []
+        for at, members in groupby(records, key=lambda r: tuple(r[c] for c in place)):
+            first = next(members)
+            window = Pane(at[:-1], at[-1], at[-1] + size_ms, first["_n"])
+            for row in fn(window, chain([first], members)):
+                held.append(row)
+                if len(held) == 10_000:
+                    yield pa.RecordBatch.from_pylist(held, schema=out)
+                    held = []
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema=out)
+
+    return rows.drop("_pane").repartition(*place).sortWithinPartitions(*place, *order).mapInArrow(run, schema)
