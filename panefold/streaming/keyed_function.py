@@ -21,7 +21,7 @@ class _Processor(StatefulProcessor):
     def init(self, handle) -> None:
         self.state = handle.getValueState("state", self.state_schema)
 
-    def handleInputRows(self, key, rows: Iterator[Row], timer_values) -> Iterator[Row]:
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         ordered = sorted(rows, key=lambda row: tuple(row[c] for c in self.order))
         out, state = self.function(key, ordered, self.state.get() if self.state.exists() else None)
         self.state.update(state)
