@@ -6,17 +6,22 @@ Each takes ``(spark, data_dir)``; ``*_SQL`` constants state the results in DuckD
 
 from __future__ import annotations
 
+import hmac
+import secrets
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
+from panefold.functions.json import field_type, is_object, path, string_field, with_parsed
 from panefold.operators import lateness, sessions
 from panefold.operators.aggregates import Aggregate, aggregate_runs
 from panefold.operators.records import ARRIVAL_ORDER, MAIN_TOPIC, PROFILE_TOPIC, main_people, side_people
-from panefold.operators.userfns import Pane, each_pane
+from panefold.operators.userfns import Pane, each_pane, map_with_setup
 from panefold.plans.sql_fragments import ARRIVAL, MAIN, MAIN_WITH_PREV_MAX, PROFILES
 from panefold.session import reuse, run_folder
-from panefold.sources.tables import MESSAGE_KEYS, read_table
+from panefold.sources.state_snapshot import read_keyed_state
+from panefold.sources.tables import MESSAGE_KEYS, distinct_messages, read_table
 from panefold.streaming import jobs, sinks
 from panefold.streaming.keyed_function import with_keyed_state
 from panefold.streaming.result_table import ResultTable
@@ -205,3 +210,136 @@ WITH r AS (SELECT *, floor(ts_ms / 3600000)::BIGINT * 3600000 AS hour_start FROM
 m AS (SELECT *, median(money) OVER (PARTITION BY name, hour_start)::DOUBLE AS median_money FROM r)
 SELECT topic, kafka_partition, kafka_offset, name, hour_start, money, median_money FROM m
 WHERE median_money > 0 AND money > 10 * median_money"""
+
+
+# ---------------------------------------------------------------- notices
+
+NOTICE = "topic string, kafka_partition int, kafka_offset long, name string, sent_us long, n_held long, money_sum long"
+
+
+def throttled(wait_ms: int = 600_000):
+    """At most one notice per name in ``wait_ms`` of arrival time; a notice is repeated with its new totals when more records
+    have been held back after it."""
+    fields = (*MESSAGE_KEYS, "name", "sent_us", "n_held", "money_sum")
+
+    def notices(key: tuple, records: list[Row], last: tuple | None) -> tuple[Iterable[Row], tuple]:
+        out = []
+        for r in records:
+            if last is None or r.sent_us - last[4] >= wait_ms * 1_000:
+                out += [last] if last else []
+                last = (*[r[c] for c in MESSAGE_KEYS], r.name, r.sent_us, 0, r.money)
+            else:
+                money = last[6] if r.money is None else r.money + (last[6] or 0)
+                last = (*last[:5], last[5] + 1, money)
+        return [Row(**dict(zip(fields, notice))) for notice in [*out, last]], last
+
+    return notices
+
+
+def keep_notices(records: DataFrame, out_dir: str, checkpoint: str, wait_ms: int = 600_000) -> DataFrame:
+    """Send the notices of a stream of records, with each name's last notice kept in state; returns all notices so far."""
+    timed = _named(records).withColumn("sent_us", F.unix_micros("broker_ts"))
+    stream = with_keyed_state(timed, ["name"], ARRIVAL_ORDER, throttled(wait_ms), NOTICE, NOTICE)
+    jobs.run_to_end(jobs.change_capture(stream, out_dir, checkpoint))
+    sent = sinks.latest_per_key(sinks.read_committed(records.sparkSession, out_dir, stream.schema), MESSAGE_KEYS)
+    return sent.select(*MESSAGE_KEYS, "name", F.timestamp_micros("sent_us").alias("broker_ts"), "n_held", "money_sum")
+
+
+def notice_throttle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notice per name in ten minutes, with the records held back until the next one."""
+    run = run_folder(spark, "notices")
+    return keep_notices(main_people(stored_stream(spark, data_dir, "trade_messages"), MAIN_TOPIC), f"{run}/out", f"{run}/checkpoint")
+
+
+# ---------------------------------------------------------------- pseudonyms
+
+def keyed_hash(secret: str):
+    """Setup for :func:`export_messages`: a function that turns a name into a pseudonym by a hash keyed with ``secret``."""
+    def setup():
+        key = hmac.new(secret.encode(), digestmod="sha256")
+
+        def pseudonym(name: str) -> str:
+            running = key.copy()
+            running.update(name.encode())
+            return running.hexdigest()
+        return pseudonym
+    return setup
+
+
+def export_messages(messages: DataFrame, setup) -> DataFrame:
+    """All messages with names replaced, in keys and values, by the function that ``setup`` returns in each task.
+
+    Values that are JSON objects keep age, sex, className, money and ts as they are; other fields, and names that are no
+    strings, are left out. Other values become null, as they may hold names.
+    """
+    rows = with_parsed(distinct_messages(messages.select(*MESSAGE_KEYS, "broker_ts", "msg_key", "value")), "value", "_doc")
+    kept = []
+    for field in ("age", "sex", "className", "money", "ts"):
+        kind = field_type(F.col("_doc"), field)
+        text = F.when(kind == "VOID", "null").otherwise(F.to_json(F.variant_get("_doc", path(field), "variant")))
+        kept.append(F.when(kind.isNotNull(), F.concat(F.lit(f'"{field}":'), text)))
+    is_doc = F.coalesce(is_object(F.col("value"), F.col("_doc")), F.lit(False))
+    plain = rows.select(*MESSAGE_KEYS, "broker_ts", "msg_key", F.when(is_doc, string_field(F.col("_doc"), "name")).alias("name"),
+                        F.when(is_doc, F.concat_ws(",", *kept)).alias("fields"))
+
+    def replace(frame: pd.DataFrame, pseudonym) -> pd.DataFrame:
+        hidden = {c: [None if n is None else pseudonym(n) for n in frame[c]] for c in ("msg_key", "name")}
+        return frame.assign(**hidden)
+
+    named = map_with_setup(plain, setup, replace, plain.schema)
+    name = F.regexp_replace(F.to_json(F.struct("name")), r"^\{|\}$", "")
+    inside = F.concat_ws(",", F.when(F.col("name").isNotNull(), name), F.when(F.col("fields") != "", F.col("fields")))
+    return named.select(*MESSAGE_KEYS, "broker_ts", F.col("msg_key").alias("out_key"),
+                        F.when(F.col("fields").isNotNull(), F.concat(F.lit("{"), inside, F.lit("}"))).alias("out_value"))
+
+
+#: Session setting that holds the secret of exported pseudonyms.
+SECRET_CONF = "spark.panefold.export.secret"
+
+
+def pseudonym_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages for use outside the team, every name replaced by a pseudonym.
+
+    Pseudonyms are the same in all exports that share the secret in SECRET_CONF; without one, a run makes up its own.
+    """
+    secret = spark.conf.get(SECRET_CONF, None) or secrets.token_hex(32)
+    return export_messages(read_table(spark, data_dir, "trade_messages"), keyed_hash(secret))
+
+
+# ---------------------------------------------------------------- a new version of a running job
+
+TOTALS = "name string, n_taken long, n_rows long, money_sum long"
+
+
+def counts_and_money(key: tuple, records: list[Row], state: tuple | None) -> tuple[Iterable[Row], tuple]:
+    """Keeps the count taken over, the count so far and the money seen since; nothing is emitted, the state is the result."""
+    _, taken, n, money = state or (key[0], 0, 0, None)
+    amounts = [r.money for r in records if r.money is not None]
+    return [], (key[0], taken, n + len(records), sum(amounts) + (money or 0) if amounts else money)
+
+
+def take_over(records: DataFrame, old_checkpoint: str, out_dir: str, checkpoint: str) -> DataFrame:
+    """Start the job that also sums money from the saved state of the stopped one that only counts, and return its totals."""
+    spark = records.sparkSession
+    old = read_keyed_state(spark, old_checkpoint, "stateStoreSave")
+    count = next(c for c in old.columns if c != "name")
+    taken = old.select("name", F.col(count).alias("n_taken"), F.col(count).alias("n_rows"), F.lit(None).cast("long").alias("money_sum"))
+    stream = with_keyed_state(_named(records), ["name"], ARRIVAL_ORDER, counts_and_money, TOTALS, TOTALS, initial=taken)
+    jobs.run_to_end(jobs.change_capture(stream, out_dir, checkpoint))
+    return spark.read.format("statestore").option("stateVarName", "state").load(checkpoint).select("value.*")
+
+
+def state_upgrade_job(spark: SparkSession, data_dir: str, switch: str = "2026-03-05 00:00:00") -> DataFrame:
+    """Count names until ``switch`` (UTC) with the old job, then go on with the new one from its saved state."""
+    run = run_folder(spark, "state_upgrade")
+    moment = F.unix_millis(F.to_timestamp(F.lit(f"{switch}Z")))
+    side = lambda before: _named(main_people(stored_stream(spark, data_dir, "trade_messages").filter(
+        (F.unix_millis("broker_ts") < moment) == F.lit(before)), MAIN_TOPIC))
+    jobs.run_to_end(jobs.key_counts(side(True).select("name"), "name", f"{run}/old", f"{run}/old_checkpoint"))
+    return take_over(side(False), f"{run}/old_checkpoint", f"{run}/new", f"{run}/new_checkpoint")
+
+
+STATE_UPGRADE_JOB_SQL = f"""
+SELECT name, count(*) FILTER (WHERE broker_ts < TIMESTAMP '2026-03-05') AS n_taken, count(*) AS n_rows,
+       (sum(money) FILTER (WHERE broker_ts >= TIMESTAMP '2026-03-05'))::BIGINT AS money_sum
+FROM {MAIN} m WHERE name IS NOT NULL GROUP BY name"""

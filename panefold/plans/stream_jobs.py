@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from panefold.operators import firing
 from panefold.operators.records import ARRIVAL_ORDER, MAIN_TOPIC, main_people
 from panefold.plans.changes import BAD, flatten_mysql, flatten_mysql_all
 from panefold.session import run_folder
@@ -156,13 +157,16 @@ def late_window_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.firings(spark, ended=True)
 
 
-def self_advancing_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watermark ticks of a generator adding 1 ms per 60 s tick (no disorder), computed
-    by the stream job that carries the maximum and pending ticks between micro-batches."""
-    from panefold.streaming.lateness import AdvancingWatermarkStream
+def land_times(records: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Append the arrival and event times of a stream's records to a table, and return all that it holds."""
+    times = records.select("arrival_ms", "ts_ms")
+    jobs.run_to_end(jobs.change_capture(times, out_dir, checkpoint))
+    return sinks.read_committed(records.sparkSession, out_dir, times.schema).drop("batch_id")
+
 
+def self_advancing_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watermark ticks of a generator adding 1 ms per 60 s tick (no disorder), over records that a stream lands."""
     run = run_folder(spark, "advancing_watermark")
-    recs = main_people(stored_stream(spark, data_dir, "trade_messages"), MAIN_TOPIC).select("arrival_ms", "ts_ms")
-    job = AdvancingWatermarkStream(0, 60_000, f"{run}/out")
-    jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", f"{run}/checkpoint"))
-    return job.ticks(spark, ended=True)
+    records = main_people(stored_stream(spark, data_dir, "trade_messages"), MAIN_TOPIC)
+    landed = land_times(records, f"{run}/out", f"{run}/checkpoint")
+    return firing.self_advancing_ticks(landed, disorder_ms=0, period_ms=60_000)

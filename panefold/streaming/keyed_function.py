@@ -27,13 +27,18 @@ class _Processor(StatefulProcessor):
         self.state.update(state)
         return iter(out)
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.state.update(tuple(initialState))
+
     def close(self) -> None:
         pass
 
 
 def with_keyed_state(records: DataFrame, keys: Sequence[str], order: Sequence[str], function: KeyedFunction, schema: str,
-                     state_schema: str) -> DataFrame:
+                     state_schema: str, initial: DataFrame | None = None) -> DataFrame:
     """Run ``function`` over a stream's rows of each key. Within a micro-batch a key's rows come in ``order``, whose
     columns are never null; they are held in memory, so a hot key needs micro-batches of limited size
-    (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``)."""
-    return records.groupBy(*keys).transformWithState(_Processor(function, order, state_schema), schema, "append", "none")
+    (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``). A new stream starts from ``initial``, a row of state per key that
+    also has the key's columns, if given."""
+    start = None if initial is None else initial.groupBy(*keys)
+    return records.groupBy(*keys).transformWithState(_Processor(function, order, state_schema), schema, "append", "none", start)

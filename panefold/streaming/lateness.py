@@ -138,85 +138,3 @@ class LateFiringStream:
         unfired = panes.filter(~F.col("fired") & (F.col("n_rows") > 0))
         return fired.unionByName(unfired.select(*self.pane, F.lit(1).alias("firing_no"), F.col("n_rows").cast("bigint"),
                                                 F.col("money_sum").cast("bigint")))
-
-
-TICK_STATE = StructType([StructField("t1", LongType(), True), StructField("done", LongType(), True),
-                         StructField("best", LongType(), True), StructField("a_max", LongType(), True)])
-PENDING_SCHEMA = StructType([StructField("tick_no", LongType(), True), StructField("v", LongType(), True)])
-
-
-class AdvancingWatermarkStream:
-    """A ``foreachBatch`` function emitting the watermark of a generator that adds
-    1 ms to the largest event time on every tick of ``period_ms``.
-
-    Ticks are multiples of the period from the first after the first arrival;
-    a record arriving at or before a tick counts before it. Tick ``k`` emits
-    ``k + max(ts_i - k_i) - D - 1`` over the records counted by then, ``k_i``
-    being the ticks before record ``i``. A tick is emitted once a later arrival
-    shows that no further record can count for it; :meth:`ticks` adds the
-    rest once the input has ended, up to the first tick at or after the last arrival. Micro-batches must
-    follow arrival order.
-    """
-
-    def __init__(self, disorder_ms: int, period_ms: int, out_dir: str):
-        self.disorder_ms, self.period_ms = disorder_ms, period_ms
-        self.state_dir = f"{out_dir}/state"
-        self.pending_dir = f"{out_dir}/pending"
-        self.tick_dir = f"{out_dir}/ticks"
-
-    def _state(self, spark: SparkSession, batch_id: int | None = None):
-        st = sinks.read_latest_version(spark, self.state_dir, TICK_STATE, before=batch_id)
-        row = st.first() if st is not None else None
-        pend = sinks.read_latest_version(spark, self.pending_dir, PENDING_SCHEMA, before=batch_id)
-        if pend is None:
-            pend = spark.createDataFrame([], PENDING_SCHEMA)
-        return (row["t1"], row["done"], row["best"], row["a_max"]) if row else (None, 0, None, None), pend
-
-    def _emit(self, spark: SparkSession, groups: DataFrame, t1: int, done: int, upto: int, best: int | None):
-        """Ticks ``done+1 .. upto`` with the running best, and the best after them."""
-        ticks = spark.range(done + 1, upto + 1).select(F.col("id").alias("tick_no"))
-        ticks = ticks.join(groups.filter(F.col("tick_no") <= upto), on="tick_no", how="left")
-        scanned = scan.running(ticks, keys=[], order=["tick_no"], bucket=F.floor(F.col("tick_no") / 1024),
-                               specs=[("_b", "max", "v")])
-        out = scanned.select(
-            (F.lit(t1) + (F.col("tick_no") - 1) * self.period_ms).cast("bigint").alias("tick_ms"),
-            (F.col("tick_no") + F.greatest(F.col("_b"), F.lit(best).cast("bigint"))
-             - F.lit(self.disorder_ms + 1)).cast("bigint").alias("watermark_ms"))
-        new_best = groups.filter(F.col("tick_no") <= upto).agg(F.max("v")).first()[0]
-        known = [v for v in (best, new_best) if v is not None]
-        return out, (max(known) if known else None)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sinks.is_committed(spark, self.tick_dir, batch_id):
-            return
-        (t1, done, best, a_max), pending = self._state(spark, batch_id)
-        span = batch.agg(F.min("arrival_ms").alias("lo"), F.max("arrival_ms").alias("hi")).first()
-        if span["lo"] is None:
-            return
-        p = self.period_ms
-        if t1 is None:
-            t1 = (span["lo"] // p + 1) * p
-        a_max = max(v for v in (a_max, span["hi"]) if v is not None)
-        first_tick = F.greatest(F.lit(1), F.ceil((F.col("arrival_ms") - F.lit(t1)) / p) + 1).cast("bigint")
-        fresh = batch.select(first_tick.alias("tick_no"), (F.col("ts_ms") - (first_tick - 1)).alias("v"))
-        groups = fresh.unionByName(pending).groupBy("tick_no").agg(F.max("v").alias("v"))
-        # The group maxima feed the ticks, the new best and the pending table: compute them once.
-        groups = reuse(groups)
-        upto = max(done, -(-(a_max - t1) // p))
-        ticks, best = self._emit(spark, groups, t1, done, upto, best)
-        sinks.write_batch_once(spark.createDataFrame([(t1, upto, best, a_max)], TICK_STATE), batch_id, self.state_dir)
-        sinks.write_batch_once(groups.filter(F.col("tick_no") > upto), batch_id, self.pending_dir)
-        sinks.write_batch_once(ticks, batch_id, self.tick_dir)
-
-    def ticks(self, spark: SparkSession, ended: bool = False) -> DataFrame:
-        """All ticks so far; once the input has ended, also those up to the first at or after the last arrival.
-
-        Reads only, so that the job can go on afterwards.
-        """
-        emitted = sinks.read_committed(spark, self.tick_dir).drop("batch_id")
-        (t1, done, best, a_max), pending = self._state(spark)
-        if not ended or t1 is None:
-            return emitted
-        last = (-(-a_max // self.period_ms) * self.period_ms - t1) // self.period_ms + 1
-        return emitted.unionByName(self._emit(spark, pending, t1, done, max(done, last), best)[0])

@@ -167,24 +167,18 @@ def test_exact_lateness_stream_matches_replay(spark, scale, n_parts):
     assert diff(got.toPandas(), want.select(*got.columns).toPandas()) is None
 
 
-def test_advancing_watermark_stream_matches_replay(spark, small_dir):
+def test_ticks_over_landed_records_match_the_replay(spark, small_dir):
+    from panefold.operators import firing
+    from panefold.plans.stream_jobs import land_times
     from panefold.plans.trades import self_advancing_watermark_ticks
-    from panefold.streaming.lateness import AdvancingWatermarkStream
     from tests.support import diff
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = read_table(spark, small_dir, "trade_messages")
-    parts = _feed_in_parts(spark, raw, ARRIVAL_ORDER, 3, base)
-    feed, ck = f"{base}/feed", f"{base}/ck"
-    job = AdvancingWatermarkStream(0, 60_000, f"{base}/out")
-    last = -1
-    for part in parts:
-        _feed(spark, feed, part)
-        recs = main_people(folder_stream(spark, feed, raw.schema)).select("arrival_ms", "ts_ms")
-        q = jobs.run_to_end(recs.writeStream.foreachBatch(job).option("checkpointLocation", ck))
-        last = max(last, q.lastProgress["batchId"] if q.lastProgress else last)
-    got = job.ticks(spark, ended=True)
-    want = self_advancing_watermark_ticks(spark, small_dir)
-    assert diff(got.toPandas(), want.toPandas()) is None
+    for part in _feed_in_parts(spark, raw, ARRIVAL_ORDER, 3, base):
+        _feed(spark, f"{base}/feed", part)
+        landed = land_times(main_people(folder_stream(spark, f"{base}/feed", raw.schema)), f"{base}/out", f"{base}/ck")
+    got = firing.self_advancing_ticks(landed, disorder_ms=0, period_ms=60_000)
+    assert diff(got.toPandas(), self_advancing_watermark_ticks(spark, small_dir).toPandas()) is None
 
 
 def test_jobs_read_tables_of_one_file_and_of_many(spark, small_dir):
