@@ -46,13 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
     It is ``spark.checkpoint.dir`` when set; otherwise the SparkContext's
     checkpoint folder, and failing that a ``_panefold`` folder under the
     session's warehouse, which holds the session's tables and so is shared
-    storage on a cluster. A machine-local temporary folder is never chosen.
+    storage on a cluster. A machine-local temporary folder is never chosen: a
+    cluster whose warehouse was left at its local default is an error.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_panefold"
+        if path.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         log.warning("%s is not set; keeping durable job state under %s", CHECKPOINT_CONF, path)
     return path.rstrip("/")
 
