@@ -9,6 +9,8 @@ text. The recursion therefore runs once per distinct word, not once per document
 from __future__ import annotations
 
 import base64
+import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,6 +26,8 @@ from panefold.session import reuse
 COMMON_WORDS = 100_000
 #: Words held by a counting task before it passes them on.
 HELD_WORDS = 500_000
+#: Bytes of a longer word that are looked up at once; its memory is then a few numbers a byte.
+SECTION = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOG10 = np.log(10)
 
@@ -80,7 +84,9 @@ class Lattice:
         out, expected = np.empty(len(words)), np.zeros(len(self.log_p))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
-        for size in np.unique(lengths):
+        for i in np.flatnonzero(lengths > SECTION):
+            out[i] = self._long_score(words[i], None if counts is None else counts[i], expected)
+        for size in np.unique(lengths[lengths <= SECTION]):
             rows = order[np.searchsorted(lengths[order], size):np.searchsorted(lengths[order], size, "right")]
             step = max(1, 4_800_000 // (int(size + 1) * max(12, len(self.lengths))))
             for at in range(0, len(rows), step):
@@ -107,6 +113,60 @@ class Lattice:
         return out, expected[:-1]
 
 
+    def _starts(self, text: bytes) -> list[list[tuple[int, float, int]]]:
+        """The pieces that start at each byte: length, log-probability and number."""
+        found = [[] for _ in text]
+        for n, ids, some in self._pieces_at(np.frombuffer(text, np.uint8).astype(np.uint64)[:, None]):
+            for at in np.flatnonzero(some):
+                piece = int(ids[at, 0])
+                found[at].append((n, float(self.log_p[piece]), piece))
+        return found
+
+    def _long_score(self, word: bytes, count: float | None, expected: np.ndarray) -> float:
+        """The same recursions for one long word, section by section; adds to ``expected`` if there is a ``count``."""
+        text, reach = b" " + word, self.lengths[-1]
+        ahead = array("d", [-math.inf]) * (len(text) + reach)  # quicker one by one than numpy's arrays
+        ahead[0] = 0
+        sections = range(0, len(text), SECTION)
+        for at in sections:
+            for start, pieces in enumerate(self._starts(text[at:at + SECTION + reach])[:SECTION], at):
+                for n, log_p, _ in pieces:
+                    ahead[start + n] = _log_sum(ahead[start + n], ahead[start] + log_p)
+        whole = ahead[len(text)]
+        if count is not None:
+            back = array("d", [-math.inf]) * (len(text) + reach)
+            back[len(text)] = 0
+            for at in reversed(sections):
+                pieces = self._starts(text[at:at + SECTION + reach])[:SECTION]
+                for start in range(at + len(pieces) - 1, at - 1, -1):
+                    for n, log_p, piece in pieces[start - at]:
+                        way = back[start + n] + log_p
+                        back[start] = _log_sum(back[start], way)
+                        expected[piece] += math.exp(ahead[start] + way - whole) * count
+        return whole
+
+
+def _log_sum(a: float, b: float) -> float:
+    """Logarithm of the sum of two numbers given by their logarithms."""
+    if a < b:
+        a, b = b, a
+    return a + math.log1p(math.exp(b - a)) if b > -math.inf else a
+
+
+def common_words(scored: DataFrame, most: int) -> DataFrame:
+    """Words that occur more often than all others, ``most`` at most; only how many words have about which count is
+    gathered to find where they begin."""
+    size = F.floor(F.log2("total") * 8)
+    sizes = scored.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()  # some hundred rows at most
+    kept, least = 0, None
+    for row in sizes:
+        kept += row["count"]
+        if kept > most:
+            break
+        least = row["size"]
+    return scored.filter(F.lit(False) if least is None else size >= least)
+
+
 def count_words(docs: DataFrame, text_col: str, trained_col: str) -> DataFrame:
     """Every distinct word with its count in the training texts and in all: ``(word, trained, total)``."""
 
@@ -195,7 +255,7 @@ def score_texts(docs: DataFrame, trained: str, ranks: bytes, id_col: str = "doc_
     base = F.log10((F.col("trained") + smoothing) / (tokens + smoothing * (distinct + 1)))
     scored = stored(words.mapInArrow(weigh, "word string, trained long, total long, score double")
                     .select("word", "total", (F.col("trained") > 0).cast("int").alias("known"), base.alias("base"), "score"), "scores")
-    common = scored.orderBy(F.desc("total"), "word").limit(COMMON_WORDS).select("word", "known", "base", "score").toPandas()
+    common = common_words(scored, COMMON_WORDS).select("word", "known", "base", "score").toPandas()
     sent_common = context.broadcast(common)
     end_base = float(np.log10((ends + smoothing) / (tokens + smoothing * (distinct + 1))))
     end = float(np.log10((1 - new) * (ends + smoothing) / (tokens + smoothing)))
