@@ -2,9 +2,11 @@
 
 import base64
 import os
+import struct
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,21 +50,43 @@ def test_repeated_chunks_go_and_first_stays(table):
     assert line_chunks.remove_repeated_chunks(table([], SCHEMA)).count() == 0
 
 
-def test_line_chunks_match_brute_force(table):
+def spark_hash(*values):
+    """Hash of one string, or of longs in a row, as the engine computes it."""
+    total = 42
+    for v in values:
+        total = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else struct.pack("<Q", v), total)
+    return total
+
+
+def plain_chunks(lines, alone_words, end_words):
+    full = [k for k, line in enumerate(lines) if line.strip()]
+    words = [len(lines[k].split()) for k in full]
+    for i in range(len(full)):
+        if words[i] > alone_words:
+            yield full[i], full[i]
+        for k in range(i + 1, len(full)):
+            pair = spark_hash(*(spark_hash(lines[full[j]]) for j in (k - 1, k)))
+            if words[k] >= end_words or k == len(full) - 1 or k == i + line_chunks.MOST_LINES - 1 \
+                    or (pair - (pair >> 63 << 64)) % line_chunks.SPARSE_ENDS == 0:
+                yield full[i], full[k]
+                break
+
+
+@pytest.mark.parametrize("end_words", [1, 2, 9])
+def test_line_chunks_match_brute_force(table, end_words):
     long = " ".join("w" * 6)
     rng = np.random.default_rng(3)
     docs = [(i, "\n".join(rng.choice(["a", "b", "c c", "d", "", " ", long], rng.integers(0, 14)))) for i in range(60)]
+    docs += [(60, "}\n" * 40), (61, "a\n" + "}\n" * 30)]
     seen, expected = set(), {}
     for i, text in docs:
-        lines = text.split("\n")
-        full = [k for k, line in enumerate(lines) if line.strip()]
-        cut = set()
-        for a, b in sorted([*zip(full, full[1:]), *((k, k) for k in full if lines[k] == long)]):
+        lines, cut = text.split("\n"), set()
+        for a, b in sorted(plain_chunks(lines, 5, end_words)):
             passage = "\n".join(lines[a:b + 1])
             cut |= set(range(a, b + 1)) if passage in seen else set()
             seen.add(passage)
         expected[i] = ("\n".join(line for k, line in enumerate(lines) if k not in cut), len(cut))
-    found = line_chunks.remove_repeated_chunks(table([(i, t, "s", "z") for i, t in docs], SCHEMA), alone_words=5)
+    found = line_chunks.remove_repeated_chunks(table([(i, t, "s", "z") for i, t in docs], SCHEMA), alone_words=5, end_words=end_words)
     assert {r.doc_id: (r.text, r.lines_removed) for r in found.collect()} == expected
 
 
