@@ -87,7 +87,12 @@ def flatten_mysql_all(messages: DataFrame) -> DataFrame:
 
 def oracle_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed Oracle change envelopes, one per message, flattened."""
-    return _parsed_only(flatten_oracle_all(read_table(spark, data_dir, "oracle_changes")))
+    return flatten_oracle(read_table(spark, data_dir, "oracle_changes"))
+
+
+def flatten_oracle(messages: DataFrame) -> DataFrame:
+    """Parse and flatten Oracle change messages, as :func:`flatten_mysql` does the MySQL ones."""
+    return _parsed_only(flatten_oracle_all(messages))
 
 
 def flatten_oracle_all(messages: DataFrame) -> DataFrame:

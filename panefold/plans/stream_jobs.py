@@ -11,14 +11,17 @@ repeats; the tests stop and restart them midway.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from panefold.functions.timefns import floor_to
 from panefold.operators import firing
-from panefold.operators.records import ARRIVAL_ORDER, MAIN_TOPIC, main_people
-from panefold.plans.changes import BAD, flatten_mysql, flatten_mysql_all
+from panefold.operators.records import (ARRIVAL_ORDER, MAIN_TOPIC, PROFILE_TOPIC, arrival_bucket, main_people, topic_matches,
+                                        valid_people)
+from panefold.plans.changes import BAD, flatten_mysql, flatten_mysql_all, flatten_oracle
 from panefold.session import run_folder
 from panefold.sources.state_snapshot import read_keyed_state
 from panefold.sources.tables import MESSAGE_KEYS
-from panefold.streaming import jobs, sinks
+from panefold.streaming import carried, jobs, sinks
 from panefold.streaming.sources import stored_stream
 
 
@@ -75,6 +78,40 @@ def seen_before_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*MESSAGE_KEYS, "name", "seen_before")
 
 
+def running_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record, how many records of its name have arrived so far, itself included, with a count per name that outlives
+    the stream."""
+    run = run_folder(spark, "running_count")
+    recs = _stream_named_main(spark, data_dir).select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name")
+    jobs.run_to_end(carried.running_counts(recs, "name", ARRIVAL_ORDER, arrival_bucket(), run, f"{run}/checkpoint"))
+    return sinks.read_committed(spark, f"{run}/out").select(*MESSAGE_KEYS, "name", "n")
+
+
+def latest_profile_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each main record with its name's latest profile as it stood on arrival, from one stream of records and profiles."""
+    run = run_folder(spark, "latest_profile")
+    both = stored_stream(spark, data_dir, "trade_messages").filter(
+        topic_matches(F.col("topic"), MAIN_TOPIC) | (F.col("topic") == PROFILE_TOPIC))
+    jobs.run_to_end(carried.with_latest_side(
+        valid_people(both).filter(F.col("name").isNotNull()), F.col("topic") == PROFILE_TOPIC, "name", ["age", "class_name", "sex"],
+        run, f"{run}/checkpoint", prefix="profile_"))
+    return sinks.read_committed(spark, f"{run}/out").select(*MESSAGE_KEYS, "name", "profile_age", "profile_class_name", "profile_sex")
+
+
+def hourly_change_updates(messages: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
+    """For every database change, the number of changes in its hour of capture so far, in ``<folder>/out``."""
+    changes = flatten_oracle(messages).filter(F.col("capture_ms").isNotNull()).select(
+        *MESSAGE_KEYS, "capture_ms", floor_to(F.col("capture_ms"), 3_600_000).alias("hour_start"))
+    return carried.running_counts(changes, "hour_start", ["capture_ms", *MESSAGE_KEYS], arrival_bucket("capture_ms"), folder, checkpoint)
+
+
+def hourly_change_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes per hour of capture time: the last of the updated counts that every change gives out."""
+    run = run_folder(spark, "hourly_changes")
+    jobs.run_to_end(hourly_change_updates(stored_stream(spark, data_dir, "oracle_changes"), run, f"{run}/checkpoint"))
+    return sinks.read_committed(spark, f"{run}/out").groupBy("hour_start").agg(F.max("n").alias("n_changes"))
+
+
 def shard_history_restore_job(spark: SparkSession, data_dir: str, n_shards: int = 2) -> DataFrame:
     """Append each record once to one of ``n_shards`` history shards, then read the union back."""
     run = run_folder(spark, "shard_history")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from panefold.session import reuse
 from panefold.sources.tables import MESSAGE_KEYS
 from panefold.streaming import sinks
+from panefold.streaming.result_table import ResultTable
 
 
 def run_to_end(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
@@ -99,22 +100,21 @@ def seen_before(records: DataFrame, key: str, order: Sequence[str], out_dir: str
     """Mark each record whether its key appeared before.
 
     The first record of a key, in ``order``, is the only one not seen before. Within a micro-batch it is a minimum per
-    key, combined before the shuffle, so that no key's records are gathered; earlier batches' keys are read back from
-    the committed output. Micro-batches follow arrival order.
+    key, combined before the shuffle, so that no key's records are gathered; earlier batches' keys are kept in a table of
+    their own, one row each. A batch adds its keys to it after its output, so that a replay marks the same records.
+    Micro-batches follow arrival order.
     """
+    seen = ResultTable(f"{out_dir}/seen", [key], f"`{key}` {records.schema[key].dataType.simpleString()}")
+
     def mark(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sinks.is_committed(spark, out_dir, batch_id):
-            return
         rows = reuse(batch.withColumn("_at", F.struct(*order)))
         first = rows.groupBy(key).agg(F.min("_at").alias("_first"))
-        if sinks.has_commits(spark, out_dir):
-            known = sinks.read_committed(spark, out_dir).filter(~F.col("seen_before")).select(F.col(key).alias("_known"))
-            first = first.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
-        first = first.select(F.col(key).alias("_key"), "_first")
+        known = seen.rows(batch.sparkSession).select(F.col(key).alias("_known"))
+        first = reuse(first.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti").select(F.col(key).alias("_key"), "_first"))
         marked = rows.join(first, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_at") == F.col("_first")), "left")
         sinks.write_batch_once(marked.withColumn("seen_before", F.col("_first").isNull()).drop("_at", "_key", "_first"),
                                batch_id, out_dir)
+        seen.revise(first.select(F.col("_key").alias(key)), batch_id, lambda held, new: held.unionByName(new))
 
     return records.writeStream.foreachBatch(mark).option("checkpointLocation", checkpoint)
 

@@ -79,9 +79,10 @@ class ResultTable:
             return
         folder = f"{self.folder}/index"
         last = sinks.read_committed(spark, folder).agg(F.max("batch_id")).first()[0] if sinks.has_commits(spark, folder) else -1
-        self.revise(new, last + 1, self._replace)
+        self.revise(new, last + 1, self.replace)
 
-    def _replace(self, held: DataFrame, new: DataFrame) -> DataFrame:
+    def replace(self, held: DataFrame, new: DataFrame) -> DataFrame:
+        """The ``merge`` that inserts or replaces whole rows."""
         keys = new.select(*[F.col(c).alias(f"_{c}") for c in self.key])
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in self.key]
         return held.join(keys, same, "left_anti").unionByName(new)

@@ -95,7 +95,7 @@ def test_result_table_grows_and_ignores_replays(spark, tmp_path):
     table = ResultTable(str(tmp_path), ["k"], "k long, v long", first_buckets=2, rows_per_bucket=50)
     for batch in range(5):
         new = spark.range(100 * batch, 100 * batch + 150).selectExpr("id k", f"{batch} v")
-        table.revise(new, batch, table._replace)
-    table.revise(spark.range(3).selectExpr("id k", "99 v"), 4, table._replace)
+        table.revise(new, batch, table.replace)
+    table.revise(spark.range(3).selectExpr("id k", "99 v"), 4, table.replace)
     assert {r.k: r.v for r in table.rows(spark).collect()} == {k: min(k // 100, 4) for k in range(550)}
     assert len(table._held(spark)) >= 8
