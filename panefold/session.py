@@ -10,6 +10,8 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,6 +81,22 @@ def run_folder(spark: SparkSession, job_name: str) -> str:
     return f"{shared_dir(spark)}/{job_name}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def replanned(spark: SparkSession) -> Iterator[None]:
+    """Let Spark plan the queries inside by measured sizes, also in a stream's own session, where that is off.
+
+    For what a micro-batch does once its rows are computed: small batches then run in few tasks, and hot keys are split in
+    joins. The stream itself needs it off, as its state lies in a fixed number of partitions.
+    """
+    name = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panefold.operators import enrich, scan
 from panefold.operators.records import ARRIVAL_ORDER
-from panefold.session import reuse
+from panefold.session import replanned, reuse
 from panefold.streaming import sinks
 from panefold.streaming.result_table import ResultTable
 
@@ -41,13 +41,14 @@ def running_counts(records: DataFrame, key: str, order: Sequence[str], bucket: C
 
     def count(batch: DataFrame, batch_id: int) -> None:
         rows = reuse(batch)
-        start = _held_for(table, rows, key).select(key, F.col("n").alias("_step"))
-        steps = rows.withColumn("_step", F.lit(1).cast("long")).withColumn("_is_new", F.lit(True))
-        counted = scan.running(steps.unionByName(start, allowMissingColumns=True), keys=[key], order=order, bucket=bucket,
-                               specs=[("n", "sum", "_step")])
-        sinks.write_batch_once(counted.filter("_is_new").drop("_step", "_is_new"), batch_id, f"{folder}/out")
-        table.revise(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")), batch_id,
-                     lambda held, new: held.unionByName(new).groupBy(key).agg(F.sum("n").alias("n")))
+        with replanned(rows.sparkSession):
+            start = _held_for(table, rows, key).select(key, F.col("n").alias("_step"))
+            steps = rows.withColumn("_step", F.lit(1).cast("long")).withColumn("_is_new", F.lit(True))
+            counted = scan.running(steps.unionByName(start, allowMissingColumns=True), keys=[key], order=order, bucket=bucket,
+                                   specs=[("n", "sum", "_step")])
+            sinks.write_batch_once(counted.filter("_is_new").drop("_step", "_is_new"), batch_id, f"{folder}/out")
+            table.revise(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")), batch_id,
+                         lambda held, new: held.unionByName(new).groupBy(key).agg(F.sum("n").alias("n")))
 
     return records.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
 
@@ -64,10 +65,11 @@ def with_latest_side(records: DataFrame, is_side: Column, key: str, fields: Sequ
 
     def look_up(batch: DataFrame, batch_id: int) -> None:
         rows = reuse(batch.withColumn("_is_side", is_side))
-        main, side = rows.filter("not _is_side").drop("_is_side"), rows.filter("_is_side")
-        known = (side.select(key, *ARRIVAL_ORDER, "arrival_ms", *fields)
-                 .unionByName(_held_for(table, main, key), allowMissingColumns=True))
-        sinks.write_batch_once(enrich.as_of_lookup(main, known, key, fields, prefix), batch_id, f"{folder}/out")
-        table.revise(enrich.latest_per_key(side, key, fields), batch_id, table.replace)
+        with replanned(rows.sparkSession):
+            main, side = rows.filter("not _is_side").drop("_is_side"), rows.filter("_is_side")
+            known = (side.select(key, *ARRIVAL_ORDER, "arrival_ms", *fields)
+                     .unionByName(_held_for(table, main, key), allowMissingColumns=True))
+            sinks.write_batch_once(enrich.as_of_lookup(main, known, key, fields, prefix), batch_id, f"{folder}/out")
+            table.revise(enrich.latest_per_key(side, key, fields), batch_id, table.replace)
 
     return records.writeStream.foreachBatch(look_up).option("checkpointLocation", checkpoint)

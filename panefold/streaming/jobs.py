@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from panefold.session import reuse
+from panefold.session import replanned, reuse
 from panefold.sources.tables import MESSAGE_KEYS
 from panefold.streaming import sinks
 from panefold.streaming.result_table import ResultTable
@@ -108,13 +108,14 @@ def seen_before(records: DataFrame, key: str, order: Sequence[str], out_dir: str
 
     def mark(batch: DataFrame, batch_id: int) -> None:
         rows = reuse(batch.withColumn("_at", F.struct(*order)))
-        first = rows.groupBy(key).agg(F.min("_at").alias("_first"))
-        known = seen.rows(batch.sparkSession).select(F.col(key).alias("_known"))
-        first = reuse(first.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti").select(F.col(key).alias("_key"), "_first"))
-        marked = rows.join(first, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_at") == F.col("_first")), "left")
-        sinks.write_batch_once(marked.withColumn("seen_before", F.col("_first").isNull()).drop("_at", "_key", "_first"),
-                               batch_id, out_dir)
-        seen.revise(first.select(F.col("_key").alias(key)), batch_id, lambda held, new: held.unionByName(new))
+        with replanned(rows.sparkSession):
+            first = rows.groupBy(key).agg(F.min("_at").alias("_first"))
+            known = seen.rows(batch.sparkSession).select(F.col(key).alias("_known"))
+            first = reuse(first.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti").select(F.col(key).alias("_key"), "_first"))
+            marked = rows.join(first, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_at") == F.col("_first")), "left")
+            sinks.write_batch_once(marked.withColumn("seen_before", F.col("_first").isNull()).drop("_at", "_key", "_first"),
+                                   batch_id, out_dir)
+            seen.revise(first.select(F.col("_key").alias(key)), batch_id, lambda held, new: held.unionByName(new))
 
     return records.writeStream.foreachBatch(mark).option("checkpointLocation", checkpoint)
 
