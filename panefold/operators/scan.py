@@ -40,12 +40,13 @@ def _attach(d: DataFrame, carry: DataFrame, part: list[str]) -> DataFrame:
     A struct is never null and compares null fields as equal, so rows with
     null keys find their carry; and the join leaves the rows hash-partitioned
     on that struct, which is what the window inside each bucket needs, so no
-    second shuffle follows.
+    second shuffle follows. The join is asked to be a merge join: with many
+    keys the carry has nearly a row per input row, too many to broadcast.
     """
     keyed = d.withColumn(_PANE, F.struct(*[F.col(c) for c in part]))
     carry_keyed = carry.select(F.struct(*[F.col(c) for c in part]).alias(_PANE),
                                *[c for c in carry.columns if c not in part])
-    return keyed.join(carry_keyed, on=_PANE, how="inner")
+    return keyed.join(carry_keyed.hint("merge"), on=_PANE, how="inner")
 
 
 def running(df: DataFrame, *, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,

@@ -27,3 +27,9 @@ def test_parsed_records_are_not_estimated_far_smaller_than_their_messages(spark,
     messages = spark.read.parquet(str(tmp_path / "in"))
     size = lambda df: int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     assert size(valid_people(messages)) > size(messages) / 2
+
+
+def test_carries_of_a_scan_are_not_broadcast(spark, tmp_path):
+    counted = keyed_state.running_count(few_rows(spark, tmp_path / "in"), "name")
+    assert "BroadcastExchange" not in plan(counted)
+    assert sorted((r.kafka_offset, r.n) for r in counted.collect()) == [(k, k // 3 + 1) for k in range(9)]
