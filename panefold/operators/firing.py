@@ -74,7 +74,7 @@ def pane_replay(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     numbered = scan.running(records, keys=pane, order=ARRIVAL_ORDER, bucket=arrival_bucket(),
                             specs=[("row_no", "count", None)])
     sizes = records.groupBy(*pane).agg(F.count(F.lit(1)).alias("_pane_n"))
-    joined = numbered.join(sizes, on=pane, how="inner")
+    joined = numbered.join(sizes.hint("merge"), on=pane, how="inner")  # there may be nearly as many panes as records
     return joined.select("*", F.explode(F.sequence(F.col("row_no"), F.col("_pane_n"))).alias("firing_no")) \
         .drop("_pane_n")
 

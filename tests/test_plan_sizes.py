@@ -33,3 +33,9 @@ def test_carries_of_a_scan_are_not_broadcast(spark, tmp_path):
     counted = keyed_state.running_count(few_rows(spark, tmp_path / "in"), "name")
     assert "BroadcastExchange" not in plan(counted)
     assert sorted((r.kafka_offset, r.n) for r in counted.collect()) == [(k, k // 3 + 1) for k in range(9)]
+
+
+def test_sizes_of_replayed_panes_are_not_broadcast(spark, tmp_path):
+    replayed = firing.pane_replay(few_rows(spark, tmp_path / "in").withColumn("window_start", F.lit(0)), ["name"])
+    assert "BroadcastExchange" not in plan(replayed)
+    assert replayed.count() == 3 * 6
