@@ -39,3 +39,10 @@ def test_sizes_of_replayed_panes_are_not_broadcast(spark, tmp_path):
     replayed = firing.pane_replay(few_rows(spark, tmp_path / "in").withColumn("window_start", F.lit(0)), ["name"])
     assert "BroadcastExchange" not in plan(replayed)
     assert replayed.count() == 3 * 6
+
+
+def test_side_records_are_not_broadcast(spark, tmp_path):
+    rows = few_rows(spark, tmp_path / "in")
+    found = enrich.as_of_lookup(rows.filter("kafka_offset >= 3"), rows.filter("kafka_offset < 3"), "name", ["money"])
+    assert "BroadcastExchange" not in plan(found)
+    assert sorted((r.kafka_offset, r.side_money) for r in found.collect()) == [(k, k % 3) for k in range(3, 9)]
