@@ -46,3 +46,9 @@ def test_side_records_are_not_broadcast(spark, tmp_path):
     found = enrich.as_of_lookup(rows.filter("kafka_offset >= 3"), rows.filter("kafka_offset < 3"), "name", ["money"])
     assert "BroadcastExchange" not in plan(found)
     assert sorted((r.kafka_offset, r.side_money) for r in found.collect()) == [(k, k % 3) for k in range(3, 9)]
+
+
+def test_keys_seen_before_are_not_broadcast(spark, tmp_path):
+    marked = keyed_state.seen_before(few_rows(spark, tmp_path / "in"), "name")
+    assert "BroadcastExchange" not in plan(marked)
+    assert sorted((r.kafka_offset, r.seen_before) for r in marked.collect()) == [(k, k >= 3) for k in range(9)]
