@@ -207,3 +207,13 @@ def test_delivery_survives_replays_and_goes_on_after_a_drain(spark):
     delivery(rows(30, 50), 1)
     delivery.drain(spark)
     assert sorted(r["kafka_offset"] for r in delivery.delivered(spark).collect()) == list(range(50))
+
+
+def test_only_the_latest_version_is_read(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for version in range(3):
+        sinks.write_batch_once(spark.range(version, version + 2), version, out)
+    latest = sinks.read_latest_version(spark, out, before=2)
+    assert sorted(r["id"] for r in latest.collect()) == [1, 2]
+    assert all("/batch_id=1/" in f for f in latest.inputFiles())
+    assert sinks.read_latest_version(spark, out, before=0) is None
