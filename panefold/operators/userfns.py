@@ -143,7 +143,7 @@ def each_pane(df: DataFrame, keys: list[str], size_ms: int, order: list[str],
     place = [*keys, "_start"]
     pane = F.struct(*place).alias("_pane")  # compares null keys as equal
     sizes = panes.groupBy(pane).agg(F.count(F.lit(1)).alias("_n"))
-    rows = panes.withColumn("_pane", pane).join(sizes, "_pane")
+    rows = panes.withColumn("_pane", pane).join(sizes.hint("merge"), "_pane")  # too many panes to hold them all in each task
     out = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panefold.operators import enrich, firing, keyed_state
 from panefold.operators.records import valid_people
+from panefold.operators.userfns import each_pane
 
 
 def few_rows(spark, path):
@@ -52,3 +53,10 @@ def test_keys_seen_before_are_not_broadcast(spark, tmp_path):
     marked = keyed_state.seen_before(few_rows(spark, tmp_path / "in"), "name")
     assert "BroadcastExchange" not in plan(marked)
     assert sorted((r.kafka_offset, r.seen_before) for r in marked.collect()) == [(k, k >= 3) for k in range(9)]
+
+
+def test_sizes_of_whole_panes_are_not_broadcast(spark, tmp_path):
+    count = lambda pane, records: [{"name": pane.key[0], "n": pane.n_rows, "seen": sum(1 for _ in records)}]
+    counted = each_pane(few_rows(spark, tmp_path / "in"), ["name"], 100_000, ["ts_ms"], count, "name string, n long, seen long")
+    assert "BroadcastExchange" not in plan(counted)
+    assert sorted(map(tuple, counted.collect())) == [(f"name {k}", 3, 3) for k in range(3)]
