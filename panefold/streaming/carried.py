@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panefold.operators import enrich, scan
+from panefold.operators import enrich, scan, throttle
 from panefold.operators.records import ARRIVAL_ORDER
 from panefold.session import replanned, reuse
+from panefold.sources.tables import MESSAGE_KEYS
 from panefold.streaming import sinks
 from panefold.streaming.result_table import ResultTable
 
@@ -73,3 +74,20 @@ def with_latest_side(records: DataFrame, is_side: Column, key: str, fields: Sequ
             table.revise(enrich.latest_per_key(side, key, fields), batch_id, table.replace)
 
     return records.writeStream.foreachBatch(look_up).option("checkpointLocation", checkpoint)
+
+
+def throttled_notices(records: DataFrame, key: str, wait_us: int, folder: str, checkpoint: str) -> DataStreamWriter:
+    """Append the notices of :func:`panefold.operators.throttle.notices` to ``folder``. A key's last notice is appended again
+    with its new totals when a later batch has more records of the key."""
+    fields = [*MESSAGE_KEYS, "sent_us"]
+    types = ", ".join(f"`{f}` {records.schema[f].dataType.simpleString()}" for f in fields)
+    table = _table(records, folder, key, f"{types}, n_held long, money_sum long")
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        rows = reuse(batch)
+        with replanned(rows.sparkSession):
+            sent = reuse(throttle.notices(rows, _held_for(table, rows, key), key, wait_us))
+            sinks.write_batch_once(sent, batch_id, folder)
+            table.revise(enrich.latest_per_key(sent, key, [*fields, "n_held", "money_sum"], ["sent_us"]), batch_id, table.replace)
+
+    return records.writeStream.foreachBatch(send).option("checkpointLocation", checkpoint)

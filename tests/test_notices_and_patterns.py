@@ -72,3 +72,38 @@ def test_incomplete_transactions_are_held_back(spark, tmp_path):
     feed, held_back = change_checks.whole_transactions(spark.createDataFrame(rows + rows[:3], COLUMNS), str(tmp_path / "feed"))
     assert sorted((r.transaction_no, r.change_no, r.kafka_offset) for r in feed.collect()) == [(1, 1, 7), (2, 1, 6), (3, 1, 4), (4, 1, 3), (4, 2, 1)]
     assert sorted(map(tuple, held_back.collect())) == [("s", "holey", 1), ("s", "holey", 3)]
+
+
+def plain_notices(batches, wait):
+    """Goes through one name's records of every batch in order: [offset of the notice, records held back, money]."""
+    out = []
+    for batch in batches:
+        for at, offset, money in sorted(batch):
+            if not out or at - out[-1][0] >= wait:
+                out.append([at, offset, 0, money])
+            else:
+                out[-1][2] += 1
+                out[-1][3] = money if out[-1][3] is None else out[-1][3] + (money or 0)
+    return [tuple(notice[1:]) for notice in out]
+
+
+def test_notices_equal_a_plain_search_without_gathering_a_names_records(spark, tmp_path):
+    schema = "topic string, kafka_partition int, kafka_offset long, broker_ts timestamp, name string, money long"
+    rng, start, batches, offset = random.Random(2), dt.datetime(2026, 3, 2), [], 0
+    for first in (0, 3_000, 5_900):  # the last batch also has records that come late
+        batch = []
+        for name, n in (("made-up hot name", 400), ("made-up name", 9), (None, 5)):
+            for _ in range(n):
+                offset += 1
+                batch.append((name, first + rng.randrange(3_000), offset, rng.choice([None, 1, 20])))
+        batches.append(batch)
+        rows = [("t", 0, k, start + dt.timedelta(seconds=at), name, money) for name, at, k, money in batch]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = folder_stream(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema)
+        found = people_jobs.keep_notices(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    found = found.collect()
+    for name in ("made-up hot name", "made-up name"):
+        plain = plain_notices([[r[1:] for r in batch if r[0] == name] for batch in batches], 600)
+        assert sorted((r.kafka_offset, r.n_held, r.money_sum) for r in found if r.name == name) == sorted(plain)
+    assert {r.name for r in found} == {"made-up hot name", "made-up name"}
+    assert not (tmp_path / "checkpoint" / "state").exists()  # state per name would need all of a name's records in one task
