@@ -6,6 +6,7 @@ import random
 
 from panefold.operators.patterns import runs
 from panefold.plans import change_checks, people_jobs
+from panefold.streaming import jobs
 from panefold.streaming.sources import folder_stream
 from tests.test_change_checks import COLUMNS
 
@@ -107,3 +108,17 @@ def test_notices_equal_a_plain_search_without_gathering_a_names_records(spark, t
         assert sorted((r.kafka_offset, r.n_held, r.money_sum) for r in found if r.name == name) == sorted(plain)
     assert {r.name for r in found} == {"made-up hot name", "made-up name"}
     assert not (tmp_path / "checkpoint" / "state").exists()  # state per name would need all of a name's records in one task
+
+
+def test_a_new_version_goes_on_from_the_old_counts(spark, tmp_path):
+    schema = "name string, money long"
+
+    def feed(folder, rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(tmp_path / folder))
+        return folder_stream(spark, str(tmp_path / folder), spark.createDataFrame([], schema).schema)
+
+    jobs.run_to_end(jobs.key_counts(feed("before", [("a", 1), ("a", 2), ("b", 3)]), "name", str(tmp_path / "old"), str(tmp_path / "old_checkpoint")))
+    for rows in ([("a", 5), ("a", None), ("c", None), (None, 1)], [("a", 7), ("c", 1)]):
+        totals = people_jobs.take_over(feed("after", rows), str(tmp_path / "old_checkpoint"), str(tmp_path / "new"), str(tmp_path / "checkpoint"))
+    assert sorted(map(tuple, totals.collect())) == [("a", 2, 5, 12), ("b", 1, 1, None), ("c", 0, 2, 1)]
+    assert not (tmp_path / "checkpoint" / "state").exists()  # state per name would need all of a name's records in one task
