@@ -571,7 +571,8 @@ def _profiles_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     at_event = enrich.as_of_lookup(main.select(*MESSAGE_KEYS, "broker_ts", "arrival_ms", "name", "ts_ms"), side,
                                    "name", ["class_name"], prefix="event_", order=by_event,
                                    bucket=F.floor(F.col("ts_ms") / F.lit(1_000)))
-    return at_arrival.join(at_event.select(*MESSAGE_KEYS, "event_class_name"), on=MESSAGE_KEYS, how="inner")
+    classes = at_event.select(*MESSAGE_KEYS, "event_class_name")
+    return at_arrival.join(classes.hint("merge"), on=MESSAGE_KEYS, how="inner")  # a row per record, too many to broadcast
 
 
 def late_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panefold.operators import enrich, firing, keyed_state
 from panefold.operators.records import valid_people
 from panefold.operators.userfns import each_pane
+from panefold.plans import trades
 
 
 def few_rows(spark, path):
@@ -60,3 +61,14 @@ def test_sizes_of_whole_panes_are_not_broadcast(spark, tmp_path):
     counted = each_pane(few_rows(spark, tmp_path / "in"), ["name"], 100_000, ["ts_ms"], count, "name string, n long, seen long")
     assert "BroadcastExchange" not in plan(counted)
     assert sorted(map(tuple, counted.collect())) == [(f"name {k}", 3, 3) for k in range(3)]
+
+
+def test_profile_classes_of_all_records_are_not_broadcast(spark, tmp_path):
+    # Made-up messages: a profile that arrives after the first of 20 trades, but was in force before all of them.
+    rows = [("profile-updates" if k == 1 else "TRADE-STAT", 0, k, dt.datetime(2026, 3, 2, 0, 0, k), None,
+             '{"name":"made up","className":"1A","ts":%d}' % (1_000 if k == 1 else 2_000 + k)) for k in range(21)]
+    spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, broker_ts timestamp, msg_key string, value string") \
+        .write.parquet(str(tmp_path / "trade_messages.parquet"))
+    drift = trades.profile_drift_hourly(spark, str(tmp_path))
+    assert [tuple(r) for r in drift.collect()] == [(0, 20, 1, 0.05)]
+    assert "BroadcastExchange" not in plan(drift)  # the plan as it ran, since Spark may choose a broadcast on the way
